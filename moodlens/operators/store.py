@@ -48,6 +48,13 @@ def latest_per_id(df: DataFrame, order: list, key: str = "id", columns: list = P
     return latest.select(*[F.col(key) if c == key else F.col("__row")[c].alias(c) for c in columns])
 
 
+def _batch_writer(rows: DataFrame, replace: bool):
+    """A writer that appends, or replaces only the partitions present in ``rows``."""
+    if replace:
+        return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return rows.write.mode("append")
+
+
 def _fs(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
@@ -100,10 +107,12 @@ class PostStore:
         ).parquet(marker)
         return gen
 
-    def append(self, posts: DataFrame, writer: str, batch: int, gen: int | None = None) -> None:
+    def append(self, posts: DataFrame, writer: str, batch: int, gen: int | None = None, replace: bool = False) -> None:
         """Appends one batch of labelled posts carrying ``_ts, _part, _seq``.
 
         Writing the same batch again is harmless: its rows collapse on read.
+        With ``replace`` the batch's folder is overwritten instead, so a
+        replayed stream batch leaves exactly one copy on disk.
         """
         gen = self.generation() if gen is None else gen
         rows = posts.select(
@@ -115,7 +124,7 @@ class PostStore:
             F.lit(writer).alias("writer"),
             F.lit(int(batch)).cast("long").alias("batch"),
         )
-        rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(self.path)
+        _batch_writer(rows, replace).partitionBy(*PARTITION_COLUMNS).parquet(self.path)
 
     def versions(self) -> DataFrame:
         """Every stored version of the current generation."""
@@ -151,14 +160,14 @@ class AlertStore:
         empty.write.mode("ignore").partitionBy("writer", "batch").parquet(self.path)
         return True
 
-    def append(self, alerts: DataFrame, writer: str, batch: int) -> None:
+    def append(self, alerts: DataFrame, writer: str, batch: int, replace: bool = False) -> None:
         rows = alerts.select(
             F.col("alert_key").cast("string"),
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in ALERT_SCHEMA.fields],
             F.lit(writer).alias("writer"),
             F.lit(int(batch)).cast("long").alias("batch"),
         )
-        rows.write.mode("append").partitionBy("writer", "batch").parquet(self.path)
+        _batch_writer(rows, replace).partitionBy("writer", "batch").parquet(self.path)
 
     def read(self) -> DataFrame:
         """One row per alert key; a missing store reads as empty."""
@@ -187,11 +196,12 @@ class Quarantine:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def append(self, rejected: DataFrame, writer: str, batch: int) -> None:
-        rejected.select(
+    def append(self, rejected: DataFrame, writer: str, batch: int, replace: bool = False) -> None:
+        rows = rejected.select(
             "partition", "offset", "reason", "raw",
             F.lit(writer).alias("writer"), F.lit(int(batch)).cast("long").alias("batch"),
-        ).write.mode("append").partitionBy("writer", "batch").parquet(self.path)
+        )
+        _batch_writer(rows, replace).partitionBy("writer", "batch").parquet(self.path)
 
     def read(self) -> DataFrame:
         if not path_exists(self.spark, self.path):

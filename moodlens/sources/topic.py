@@ -44,10 +44,20 @@ def kafka_stream(
 
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic as a stream from Parquet message files, in file order."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    """The topic as a stream from Parquet message files, oldest file first.
+
+    ``path`` is a folder of message files, or one message file: the stream
+    source watches folders, so a single file is read as its folder filtered
+    to that file name.
+    """
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile():
+        reader = reader.option("pathGlobFilter", jvm_path.getName())
+        path = jvm_path.getParent().toString()
     return reader.parquet(path)
 
 
