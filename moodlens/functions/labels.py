@@ -19,11 +19,14 @@ def label_from_compound(
 ) -> Column:
     """positive at or above ``positive``, negative at or below ``negative``, else
     neutral; a null score is the ``error`` label."""
-    return (
-        F.when(compound.isNull(), F.lit(ERROR_LABEL))
-        .when(compound >= positive, F.lit("positive"))
-        .when(compound <= negative, F.lit("negative"))
-        .otherwise(F.lit("neutral"))
+    from .scoring import let
+
+    return let(
+        compound,
+        lambda c: F.when(c.isNull(), F.lit(ERROR_LABEL))
+        .when(c >= positive, F.lit("positive"))
+        .when(c <= negative, F.lit("negative"))
+        .otherwise(F.lit("neutral")),
     )
 
 

@@ -62,6 +62,11 @@ class Rules:
     alpha: float = 15.0
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` evaluated once and bound to the lambda variable ``v``."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def _sign(x: Column) -> Column:
     return F.signum(x)
 
@@ -102,85 +107,110 @@ class Scorer:
         self.kinds = kinds
         self.rules = rules
 
-    def token_valences(self, df: DataFrame, text_col: str, out: str) -> DataFrame:
-        """Adds ``out``: the array of final per-token valences (rules 1 to 5)."""
+    def token_valences(self, text: Column) -> Column:
+        """The array of final per-token valences of ``text`` (rules 1 to 5)."""
         r = self.rules
-        text = F.col(text_col)
-        info = "__tok_info"
-        df = df.withColumn(
-            info,
-            F.transform(
-                tokens(text),
-                lambda t: F.struct(
-                    (
-                        (t == F.upper(t)) & (t != F.lower(t))
-                    ).alias("caps"),
-                    F.coalesce(self.kinds(F.lower(t)), F.lit(0)).alias("k"),
-                    F.coalesce(self.lookup(F.lower(t)), F.lit(0.0)).alias("v"),
-                ),
+        info = F.transform(
+            tokens(text),
+            lambda t: F.struct(
+                ((t == F.upper(t)) & (t != F.lower(t))).alias("caps"),
+                F.coalesce(self.kinds(F.lower(t)), F.lit(0)).alias("k"),
+                F.coalesce(self.lookup(F.lower(t)), F.lit(0.0)).alias("v"),
             ),
-        ).withColumn("__has_lower", F.regexp_like(text, F.lit(r"\p{Ll}")))
-        arr = F.col(info)
-        df = df.withColumn("__contrast", F.array_position(F.transform(arr, lambda x: x["k"] == 4), True) - 1)
-        has_lower = F.col("__has_lower")
-        first_contrast = F.col("__contrast")
-
-        def kind_at(i, back):
-            return F.coalesce(F.get(arr, i - back)["k"], F.lit(0))
-
-        def final(x, i):
-            degree = x["k"].isin(1, 2)
-            v = F.when(degree, F.lit(0.0)).otherwise(x["v"])
-            v = v + F.when(x["caps"] & has_lower, _sign(v) * r.caps_boost).otherwise(0.0)
-            for back, decay in zip((1, 2, 3), r.degree_decay):
-                k = kind_at(i, back)
-                step = r.degree_step * decay
-                v = v + F.when(k == 1, _sign(v) * step).when(k == 2, -_sign(v) * step).otherwise(0.0)
-            negations = sum((kind_at(i, back) == 3).cast("int") for back in (1, 2, 3))
-            v = v * F.pow(F.lit(r.negation_factor), negations)
-            v = (
-                F.when(first_contrast < 0, v)
-                .when(i < first_contrast, v * r.before_contrast)
-                .when(i > first_contrast, v * r.after_contrast)
-                .otherwise(v)
-            )
-            return v
+        )
+        has_lower = F.regexp_like(text, F.lit(r"\p{Ll}"))
+
+        def valences(arr: Column, first_contrast: Column, lower: Column) -> Column:
+            def kind_at(i, back):
+                return F.coalesce(F.get(arr, i - back)["k"], F.lit(0))
+
+            def final(x, i):
+                degree = x["k"].isin(1, 2)
+                v = F.when(degree, F.lit(0.0)).otherwise(x["v"])
+                v = v + F.when(x["caps"] & lower, _sign(v) * r.caps_boost).otherwise(0.0)
+                for back, decay in zip((1, 2, 3), r.degree_decay):
+                    k = kind_at(i, back)
+                    step = r.degree_step * decay
+                    v = v + F.when(k == 1, _sign(v) * step).when(k == 2, -_sign(v) * step).otherwise(0.0)
+                negations = sum((kind_at(i, back) == 3).cast("int") for back in (1, 2, 3))
+                v = v * F.pow(F.lit(r.negation_factor), negations)
+                return (
+                    F.when(first_contrast < 0, v)
+                    .when(i < first_contrast, v * r.before_contrast)
+                    .when(i > first_contrast, v * r.after_contrast)
+                    .otherwise(v)
+                )
 
-        return df.withColumn(out, F.transform(arr, final)).drop(info, "__has_lower", "__contrast")
+            return F.transform(arr, final)
 
-    def with_scores(self, df: DataFrame, text_col: str = "text", components: bool = False) -> DataFrame:
-        """Adds ``compound`` (and ``pos``, ``neg``, ``neu`` when ``components``).
+        return let(
+            info,
+            lambda arr: let(
+                F.array_position(F.transform(arr, lambda x: x["k"] == 4), True) - 1,
+                lambda fc: let(has_lower, lambda lower: valences(arr, fc, lower)),
+            ),
+        )
 
-        Null text gives null scores; text without tokens gives zeros.
+    def score(self, text: Column, components: bool = False) -> Column:
+        """Struct of ``compound`` (and ``pos``, ``neg``, ``neu`` when ``components``).
+
+        Null text gives null scores; text without tokens gives zeros.  Every
+        intermediate is bound once to a lambda variable, so the expression
+        stays linear in size however often the optimizer inlines it.
         """
         r = self.rules
-        vals = "__valences"
-        df = self.token_valences(df, text_col, vals)
-        text = F.col(text_col)
-        v = F.col(vals)
-        total = F.round(F.aggregate(v, F.lit(0.0), lambda a, x: a + x), 6)
-        amount = punctuation_amount(text, r)
-        emphasised = total + _sign(total) * amount
-        compound = F.round(emphasised / F.sqrt(emphasised * emphasised + r.alpha), 4)
-        compound = F.when(text.isNull(), F.lit(None).cast("double")).otherwise(compound)
-        cols = {"compound": compound}
-        if components:
+
+        def summary(t: Column, v: Column) -> Column:
+            def from_total(total: Column, amount: Column) -> Column:
+                compound = let(
+                    total + _sign(total) * amount,
+                    lambda e: F.round(e / F.sqrt(e * e + r.alpha), 4),
+                )
+                fields = [F.when(t.isNull(), F.lit(None).cast("double")).otherwise(compound).alias("compound")]
+                if components:
+                    fields += [parts(t, v, amount)[name].alias(name) for name in ("pos", "neg", "neu")]
+                return F.struct(*fields)
+
+            return let(
+                F.round(F.aggregate(v, F.lit(0.0), lambda a, x: a + x), 6),
+                lambda total: let(punctuation_amount(t, r), lambda amount: from_total(total, amount)),
+            )
+
+        def parts(t: Column, v: Column, amount: Column) -> Column:
             pos_mass = F.aggregate(F.filter(v, lambda x: x > 0), F.lit(0.0), lambda a, x: a + x + 1.0)
             neg_mass = F.aggregate(F.filter(v, lambda x: x < 0), F.lit(0.0), lambda a, x: a + (1.0 - x))
             neu_mass = F.size(F.filter(v, lambda x: x == 0)).cast("double")
-            cols.update({"__pm": pos_mass, "__nm": neg_mass, "__um": neu_mass, "__amt": amount})
-        df = df.withColumns(cols)
-        if components:
-            pm, nm, um, amt = (F.col(c) for c in ("__pm", "__nm", "__um", "__amt"))
-            pm2 = F.when(pm > nm, pm + amt).otherwise(pm)
-            nm2 = F.when(nm > pm, nm + amt).otherwise(nm)
-            tot = pm2 + nm2 + um
-            parts = {}
-            for name, mass in (("pos", pm2), ("neg", nm2), ("neu", um)):
-                parts[name] = (
-                    F.when(text.isNull(), F.lit(None).cast("double"))
-                    .when(tot == 0, F.lit(0.0))
-                    .otherwise(F.round(mass / tot, 3))
+
+            def shares(pm: Column, nm: Column, um: Column) -> Column:
+                pm2 = F.when(pm > nm, pm + amount).otherwise(pm)
+                nm2 = F.when(nm > pm, nm + amount).otherwise(nm)
+
+                def ratio(mass: Column, tot: Column) -> Column:
+                    return (
+                        F.when(t.isNull(), F.lit(None).cast("double"))
+                        .when(tot == 0, F.lit(0.0))
+                        .otherwise(F.round(mass / tot, 3))
+                    )
+
+                return let(
+                    F.struct(pm2.alias("p"), nm2.alias("n")),
+                    lambda m: let(
+                        m["p"] + m["n"] + um,
+                        lambda tot: F.struct(
+                            ratio(m["p"], tot).alias("pos"), ratio(m["n"], tot).alias("neg"), ratio(um, tot).alias("neu")
+                        ),
+                    ),
                 )
-            df = df.withColumns(parts).drop("__pm", "__nm", "__um", "__amt")
-        return df.drop(vals)
+
+            return let(
+                F.struct(pos_mass.alias("p"), neg_mass.alias("n"), neu_mass.alias("u")),
+                lambda m: shares(m["p"], m["n"], m["u"]),
+            )
+
+        return let(text, lambda t: let(self.token_valences(t), lambda v: summary(t, v)))
+
+    def with_scores(self, df: DataFrame, text_col: str = "text", components: bool = False) -> DataFrame:
+        """Adds ``compound`` (and ``pos``, ``neg``, ``neu`` when ``components``)."""
+        names = ["compound"] + (["pos", "neg", "neu"] if components else [])
+        scored = df.withColumn("__score", self.score(F.col(text_col), components))
+        return scored.withColumns({n: F.col("__score")[n] for n in names}).drop("__score")

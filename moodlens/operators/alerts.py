@@ -40,7 +40,11 @@ def with_shares_and_flags(
     )
 
 
-FLAGGED = F.col("negative_alert") | F.col("positive_alert")
+def any_flag() -> Column:
+    """True when either alert flag is set."""
+    return F.col("negative_alert") | F.col("positive_alert")
+
+
 FIGURES = [
     "total_count", "negative_count", "positive_count", "neutral_count",
     "negative_pct", "positive_pct", "negative_alert", "positive_alert",
@@ -60,7 +64,7 @@ def threshold_alerts(
     least ``min_count`` rows unless ``flagged_only`` is False."""
     grouped = posts.groupBy(*by).agg(*label_counts(), *(extra or []))
     out = with_shares_and_flags(grouped, negative, positive).where(F.col("total_count") >= max(int(min_count), 1))
-    return out.where(FLAGGED) if flagged_only else out
+    return out.where(any_flag()) if flagged_only else out
 
 
 def sliding_window(ts: Column, window: str = WINDOW, slide: str = SLIDE) -> Column:
