@@ -98,3 +98,10 @@ def modifier_lookup(modifiers: DataFrame, max_terms: int = 10_000):
 def lexicon_scorer(lexicon: DataFrame, modifiers: DataFrame, rules: Rules = Rules()) -> Scorer:
     """The built-in scorer over a lexicon table and a modifier table."""
     return Scorer(valence_lookup(lexicon), modifier_lookup(modifiers), rules)
+
+
+def lexicon_dict(lexicon: DataFrame, max_terms: int = MAX_LITERAL_TERMS) -> dict:
+    """The checked lexicon as a ``token -> valence`` dict, for models that run
+    in Python workers; refuses a table of more than ``max_terms`` entries."""
+    rows = _bounded_rows(validated(load_lexicon(lexicon)), max_terms, "lexicon")
+    return {row["token"]: float(row["valence"]) for row in rows}

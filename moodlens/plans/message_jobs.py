@@ -134,3 +134,30 @@ def compact_post_store(spark: SparkSession, data_dir: str) -> DataFrame:
     source.append(rows.select(*POST_COLUMNS, *ORDER_COLUMNS), writer="stream", batch=0)
     target = run_dir(spark, "posts-compacted")
     return compact(spark, source, target)
+
+
+def learned_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels the stream store's posts with a classifier trained on the
+    bulk-loaded posts' intended labels.
+
+    The model is fitted on the stored bulk posts (text only), saved to a new
+    folder under the shared folder and loaded back, so the labels come from
+    the saved model that later runs reuse.
+    """
+    from ..operators import classifier
+
+    model = classifier.fit(inputs.stored_posts(spark, data_dir))
+    path = classifier.save_model(model, run_dir(spark, "classifier"))
+    return classifier.predict(classifier.load_model(path), stream_store(spark, data_dir))
+
+
+def custom_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels every valid message with a user-supplied model in place of the
+    built-in scorer: here the mean-valence model over the lexicon table, run
+    as a pandas UDF.  The cut-offs and the error label are the fixed ones."""
+    from ..operators.lexicon import lexicon_dict
+    from ..operators.user_scorer import PandasModel, label_with, mean_valence_model
+
+    model = PandasModel(mean_valence_model(lexicon_dict(read_table(spark, data_dir, "lexicon_terms"))))
+    posts = inputs.spread(inputs.decoded(spark, data_dir))
+    return label_with(posts, model).select("partition", "offset", "id", "compound", "sentiment")
