@@ -16,13 +16,17 @@ from ..sources.tables import read_table
 MESSAGE_KEYS = ("partition", "offset", "broker_time")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when it arrives in fewer partitions
-    than there are cores (a single large row group reads as one task)."""
+def spread(df: DataFrame, keys: tuple = ()) -> DataFrame:
+    """Spreads ``df`` over the cluster when it arrives in fewer partitions than
+    there are cores (a single large row group reads as one task).
+
+    With ``keys`` the rows are hash-partitioned on them, which needs no sort
+    to stay deterministic on retry; otherwise they are dealt round-robin.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +36,9 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify_messages(messages(spark, data_dir), MESSAGE_KEYS)
+    """Every message with its decoded fields and reject reason; the raw
+    messages are spread first so parsing runs on every core."""
+    return classify_messages(spread(messages(spark, data_dir), ("partition", "offset")), MESSAGE_KEYS)
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
