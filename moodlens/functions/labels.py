@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ..schemas import ERROR_LABEL
+from .expressions import let
 
 # Display names of the three labels in the reports (French, as the dashboard shows them).
 FRENCH_LABELS = {"positive": "Positif", "negative": "Négatif", "neutral": "Neutre"}
@@ -19,8 +20,6 @@ def label_from_compound(
 ) -> Column:
     """positive at or above ``positive``, negative at or below ``negative``, else
     neutral; a null score is the ``error`` label."""
-    from .scoring import let
-
     return let(
         compound,
         lambda c: F.when(c.isNull(), F.lit(ERROR_LABEL))

@@ -37,6 +37,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .expressions import let
+
 # Characters trimmed from both ends of every token.
 TRIM_PATTERN = r"""^[.,;:!?'"-]+|[.,;:!?'"-]+$"""
 WHITESPACE_PATTERN = r"(?U)\s+"
@@ -62,11 +64,6 @@ class Rules:
     alpha: float = 15.0
 
 
-def let(value: Column, body) -> Column:
-    """``body(v)`` with ``value`` evaluated once and bound to the lambda variable ``v``."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def _sign(x: Column) -> Column:
     return F.signum(x)
 

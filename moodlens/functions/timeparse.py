@@ -19,9 +19,8 @@ def parse_instant(text: Column) -> Column:
     so do impossible dates such as February 30.  A zoneless value means UTC,
     so the result does not depend on the session time zone.
     """
-    full = F.when(text.rlike(ISO_INSTANT_PATTERN), text)
-    zoned = F.when(full.rlike(ZONE_SUFFIX_PATTERN), full).otherwise(F.concat(full, F.lit("Z")))
-    return zoned.try_cast("timestamp")
+    zoned = F.when(text.rlike(ZONE_SUFFIX_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), zoned.try_cast("timestamp"))
 
 
 def display_time(ts: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.expressions import let
 from ..functions.timeparse import parse_instant
 from ..schemas import PAYLOAD_SCHEMA
 
@@ -49,18 +50,27 @@ def classify_messages(messages: DataFrame, keep: tuple = ("partition", "offset")
 
     Output: ``keep`` columns, ``raw`` (the payload text), the post fields,
     ``timestamp`` (the parsed event time) and ``reason``.
+
+    The payload is parsed once per message inside a generator: a filter on
+    ``reason`` cannot be pushed below a generator, so splitting valid from
+    refused rows never re-parses the payload (a plain projection would be
+    substituted into the pushed-down filter and parsed again).
     """
     raw = payload_text(F.col("value"))
-    staged = messages.select(*keep, raw.alias("raw")).withColumn("__p", parse_payload(F.col("raw")))
-    post = F.col("__p")
-    event_time = parse_instant(post["timestamp"])
-    return staged.select(
-        *keep,
-        "raw",
-        *[post[f].alias(f) for f in POST_FIELDS],
-        event_time.alias("timestamp"),
-        reject_reason(post, event_time).alias("reason"),
-    )
+    staged = messages.select(*keep, raw.alias("raw"))
+
+    def fields(post: Column) -> Column:
+        return let(
+            parse_instant(post["timestamp"]),
+            lambda event_time: F.struct(
+                *[post[f].alias(f) for f in POST_FIELDS],
+                event_time.alias("timestamp"),
+                reject_reason(post, event_time).alias("reason"),
+            ),
+        )
+
+    decoded = let(parse_payload(F.col("raw")), fields)
+    return staged.select(*keep, "raw", F.inline(F.array(decoded)))
 
 
 def valid_posts(classified: DataFrame, keep: tuple = ("partition", "offset")) -> DataFrame:
