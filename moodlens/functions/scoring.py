@@ -47,6 +47,11 @@ WHITESPACE_PATTERN = r"(?U)\s+"
 KIND_CODES = {"booster": 1, "dampener": 2, "negator": 3, "contrast": 4}
 
 
+def no_entry() -> Column:
+    """The entry of a token found in neither the lexicon nor the modifier table."""
+    return F.struct(F.lit(0.0).alias("v"), F.lit(0).alias("k"))
+
+
 @dataclass(frozen=True)
 class Rules:
     """Constants of the scoring rules (the published VADER values)."""
@@ -94,14 +99,14 @@ def punctuation_amount(text: Column, rules: Rules = Rules()) -> Column:
 class Scorer:
     """Adds score columns to a DataFrame with a text column.
 
-    ``lookup(lower_token) -> Column`` gives a token's valence (null when
-    unknown) and ``kinds(lower_token) -> Column`` its modifier code (null when
-    none).  Both are built by ``operators.lexicon``.
+    ``entry(lower_token) -> Column`` gives a token's ``struct<v: double,
+    k: int>``: its valence (0 when it has none) and its modifier code (0 when
+    it is no modifier), or null for a token in neither table.  It is built by
+    ``operators.lexicon``.
     """
 
-    def __init__(self, lookup, kinds, rules: Rules = Rules()):
-        self.lookup = lookup
-        self.kinds = kinds
+    def __init__(self, entry, rules: Rules = Rules()):
+        self.entry = entry
         self.rules = rules
 
     def token_valences(self, text: Column) -> Column:
@@ -111,19 +116,17 @@ class Scorer:
             tokens(text),
             lambda t: F.struct(
                 ((t == F.upper(t)) & (t != F.lower(t))).alias("caps"),
-                F.coalesce(self.kinds(F.lower(t)), F.lit(0)).alias("k"),
-                F.coalesce(self.lookup(F.lower(t)), F.lit(0.0)).alias("v"),
+                F.coalesce(self.entry(F.lower(t)), no_entry()).alias("e"),
             ),
         )
         has_lower = F.regexp_like(text, F.lit(r"\p{Ll}"))
 
         def valences(arr: Column, first_contrast: Column, lower: Column) -> Column:
             def kind_at(i, back):
-                return F.coalesce(F.get(arr, i - back)["k"], F.lit(0))
+                return F.coalesce(F.get(arr, i - back)["e"]["k"], F.lit(0))
 
             def final(x, i):
-                degree = x["k"].isin(1, 2)
-                v = F.when(degree, F.lit(0.0)).otherwise(x["v"])
+                v = x["e"]["v"]
                 v = v + F.when(x["caps"] & lower, _sign(v) * r.caps_boost).otherwise(0.0)
                 for back, decay in zip((1, 2, 3), r.degree_decay):
                     k = kind_at(i, back)
@@ -138,12 +141,17 @@ class Scorer:
                     .otherwise(v)
                 )
 
-            return F.transform(arr, final)
+            # Every rule scales or signs the token's own valence, so a token
+            # without one (unknown, or a degree word) scores 0 with no further
+            # work; most tokens of a post are such tokens.
+            return F.transform(
+                arr, lambda x, i: F.when((x["e"]["v"] == 0.0) | x["e"]["k"].isin(1, 2), F.lit(0.0)).otherwise(final(x, i))
+            )
 
         return let(
             info,
             lambda arr: let(
-                F.array_position(F.transform(arr, lambda x: x["k"] == 4), True) - 1,
+                F.array_position(F.transform(arr, lambda x: x["e"]["k"] == 4), True) - 1,
                 lambda fc: let(has_lower, lambda lower: valences(arr, fc, lower)),
             ),
         )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import zlib
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,46 +63,60 @@ def _bucket(token: str, buckets: int) -> int:
     return zlib.crc32(token.encode("utf-8")) % buckets
 
 
-def valence_lookup(lexicon: DataFrame, max_terms: int = MAX_LITERAL_TERMS):
-    """``lower_token -> valence`` as a Column function over a literal lookup."""
-    rows = _bounded_rows(validated(load_lexicon(lexicon)), max_terms, "lexicon")
-    buckets = 1
-    while buckets * TERMS_PER_BUCKET < len(rows):
-        buckets *= 2
-    maps = [dict() for _ in range(buckets)]
-    for row in rows:
-        maps[_bucket(row["token"], buckets)][row["token"]] = float(row["valence"])
-    literal = F.from_json(F.lit(json.dumps(maps)), "array<map<string,double>>")
+def _unique_rows(rows: list, what: str) -> list:
+    """The checks of ``validated``, on rows already collected (bounded in number)."""
+    seen = Counter(row["token"] for row in rows)
+    for token, count in seen.items():
+        if count > 1:
+            raise LexiconError(f"{what} token {token!r} appears {count} times")
+    return rows
 
-    def lookup(token: Column) -> Column:
-        idx = (F.crc32(token.cast("binary")) % buckets).cast("int")
-        return F.try_element_at(F.get(literal, idx), token)
 
-    return lookup
+def _lexicon_rows(lexicon: DataFrame, max_terms: int) -> list:
+    return _unique_rows(_bounded_rows(load_lexicon(lexicon), max_terms, "lexicon"), "lexicon")
 
 
-def modifier_lookup(modifiers: DataFrame, max_terms: int = 10_000):
-    """``lower_token -> kind code`` (booster 1, dampener 2, negator 3, contrast 4)."""
+def _modifier_rows(modifiers: DataFrame, max_terms: int) -> list:
     terms = modifiers.select(F.col("token").cast("string").alias("token"), F.lower("kind").alias("kind")).where(
         F.col("token").isNotNull() & (F.col("token") != "") & F.col("kind").isin(*KIND_CODES)
     )
-    rows = _bounded_rows(validated(terms, "modifier"), max_terms, "modifier table")
-    codes = {row["token"]: KIND_CODES[row["kind"]] for row in rows}
-    literal = F.from_json(F.lit(json.dumps(codes)), "map<string,int>")
+    return _unique_rows(_bounded_rows(terms, max_terms, "modifier table"), "modifier")
 
-    def kinds(token: Column) -> Column:
-        return F.try_element_at(literal, token)
 
-    return kinds
+def entry_lookup(lexicon: DataFrame, modifiers: DataFrame, max_terms: int = MAX_LITERAL_TERMS, max_modifiers: int = 10_000):
+    """``lower_token -> struct<v, k>`` as a Column function over one literal lookup.
+
+    ``v`` is the token's valence (0 when the lexicon lacks it) and ``k`` its
+    modifier code (booster 1, dampener 2, negator 3, contrast 4; 0 for none).
+    A token in neither table gives null.  Both tables are merged into one
+    bucketed map, so a token costs one hash and one short key scan.
+    """
+    entries: dict = {}
+    for row in _lexicon_rows(lexicon, max_terms):
+        entries[row["token"]] = {"v": float(row["valence"]), "k": 0}
+    for row in _modifier_rows(modifiers, max_modifiers):
+        entries.setdefault(row["token"], {"v": 0.0, "k": 0})["k"] = KIND_CODES[row["kind"]]
+    buckets = 1
+    while buckets * TERMS_PER_BUCKET < len(entries):
+        buckets *= 2
+    maps = [dict() for _ in range(buckets)]
+    for token, entry in entries.items():
+        maps[_bucket(token, buckets)][token] = entry
+    literal = F.from_json(F.lit(json.dumps(maps)), "array<map<string,struct<v:double,k:int>>>")
+
+    def lookup(token: Column) -> Column:
+        idx = (F.crc32(token.cast("binary")) % buckets).cast("int")
+        return F.try_element_at(F.get(literal, idx), token)
+
+    return lookup
 
 
 def lexicon_scorer(lexicon: DataFrame, modifiers: DataFrame, rules: Rules = Rules()) -> Scorer:
     """The built-in scorer over a lexicon table and a modifier table."""
-    return Scorer(valence_lookup(lexicon), modifier_lookup(modifiers), rules)
+    return Scorer(entry_lookup(lexicon, modifiers), rules)
 
 
 def lexicon_dict(lexicon: DataFrame, max_terms: int = MAX_LITERAL_TERMS) -> dict:
     """The checked lexicon as a ``token -> valence`` dict, for models that run
     in Python workers; refuses a table of more than ``max_terms`` entries."""
-    rows = _bounded_rows(validated(load_lexicon(lexicon)), max_terms, "lexicon")
-    return {row["token"]: float(row["valence"]) for row in rows}
+    return {row["token"]: float(row["valence"]) for row in _lexicon_rows(lexicon, max_terms)}
