@@ -43,22 +43,34 @@ def kafka_stream(
     return reader.load()
 
 
-def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, spread: bool = True) -> DataFrame:
     """The topic as a stream from Parquet message files, oldest file first.
 
     ``path`` is a folder of message files, or one message file: the stream
     source watches folders, so a single file is read as its folder filtered
-    to that file name.
+    to that file name.  A file is read by as many tasks as it has row groups,
+    so with ``spread`` a topic of fewer files than cores is hash-partitioned
+    on its message key before any parsing, letting every core decode and
+    score.  (A Kafka topic gets the same through ``minPartitions``, with no
+    shuffle.)
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = 0
     if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile():
         reader = reader.option("pathGlobFilter", jvm_path.getName())
         path = jvm_path.getParent().toString()
-    return reader.parquet(path)
+        files = 1
+    elif fs.exists(jvm_path):
+        files = sum(1 for st in fs.listStatus(jvm_path) if st.isFile() and st.getPath().getName().endswith(".parquet"))
+    stream = reader.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if spread and files < cores:
+        stream = stream.repartition(cores, "partition", "offset")
+    return stream
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:

@@ -42,11 +42,12 @@ def labelled_stream(messages: DataFrame, scorer) -> DataFrame:
 
 
 def spread_batch(batch: DataFrame) -> DataFrame:
-    """Round-robin a micro-batch over all cores when it arrives in fewer
-    partitions (a micro-batch is a bounded batch DataFrame)."""
+    """Hash-partition a micro-batch on its message key over all cores when it
+    arrives in fewer partitions (a micro-batch is a bounded batch DataFrame).
+    Hashing needs no sort to stay deterministic when a task is retried."""
     cores = batch.sparkSession.sparkContext.defaultParallelism
     if batch.rdd.getNumPartitions() < cores:
-        return batch.repartition(cores)
+        return batch.repartition(cores, "partition", "offset")
     return batch
 
 
