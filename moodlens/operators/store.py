@@ -41,11 +41,17 @@ STORED_POST_SCHEMA = T.StructType(POST_SCHEMA.fields + ORDER_FIELDS + PARTITION_
 
 
 def latest_per_id(df: DataFrame, order: list, key: str = "id", columns: list = POST_COLUMNS) -> DataFrame:
-    """One row per ``key``: the row with the largest ``order`` tuple."""
-    payload = F.struct(*[F.col(c) for c in columns if c != key])
+    """One row per ``key``: the row with the largest ``order`` tuple.
+
+    Each column is its own ``max_by`` over the same order, so a reader that
+    uses a few columns makes Catalyst drop the other aggregates and the scan
+    reads only those columns (a report on labels never reads the post text).
+    The order is unique per key, or ties only between identical copies of a
+    row (a replayed batch), so every column comes from the same row.
+    """
     rank = F.struct(*order)
-    latest = df.groupBy(key).agg(F.max_by(payload, rank).alias("__row"))
-    return latest.select(*[F.col(key) if c == key else F.col("__row")[c].alias(c) for c in columns])
+    latest = df.groupBy(key).agg(*[F.max_by(F.col(c), rank).alias(c) for c in columns if c != key])
+    return latest.select(*columns)
 
 
 def _batch_writer(rows: DataFrame, replace: bool):
