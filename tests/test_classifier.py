@@ -38,8 +38,8 @@ def test_learned_labels_job(spark, tiny):
     assert out.count() == store.where(F.col("text").isNotNull()).count()
     assert out.select("id").distinct().count() == out.count()
     assert out.where(~F.col("predicted").isin("positive", "negative", "neutral")).count() == 0
-    judged = out.join(store.select("id", "true_sentiment"), "id").where(
+    compared = out.join(store.select("id", "true_sentiment"), "id").where(
         F.col("true_sentiment").isin("positive", "negative", "neutral")
     )
-    acc = judged.select(F.avg((F.col("predicted") == F.col("true_sentiment")).cast("double"))).first()[0]
+    acc = compared.select(F.avg((F.col("predicted") == F.col("true_sentiment")).cast("double"))).first()[0]
     assert acc >= 0.7
