@@ -141,14 +141,16 @@ def test_edge_cases_match_the_rules(spark, tiny_scorer):
         assert (row["compound"], row["pos"], row["neg"], row["neu"]) == want, text
 
 
-def test_every_post_of_a_table_matches_the_rules(spark, small):
-    lex = pd.read_parquet(os.path.join(small, "lexicon_terms.parquet"))
-    mods = pd.read_parquet(os.path.join(small, "modifier_terms.parquet"))
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_every_post_of_a_table_matches_the_rules(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    lex = pd.read_parquet(os.path.join(data_dir, "lexicon_terms.parquet"))
+    mods = pd.read_parquet(os.path.join(data_dir, "modifier_terms.parquet"))
     lexicon = {t: float(v) for t, v in zip(lex.token, lex.valence) if t and -4 <= v <= 4}
     kinds = {t: KIND_CODES[k.lower()] for t, k in zip(mods.token, mods.kind) if t and k and k.lower() in KIND_CODES}
-    texts = {(r["partition"], r["offset"]): r["text"] for r in message_jobs.decode_posts(spark, small).collect()}
-    scored = message_jobs.score_components(spark, small).collect()
-    labelled = {(r["partition"], r["offset"]): r for r in message_jobs.label_posts(spark, small).collect()}
+    texts = {(r["partition"], r["offset"]): r["text"] for r in message_jobs.decode_posts(spark, data_dir).collect()}
+    scored = message_jobs.score_components(spark, data_dir).collect()
+    labelled = {(r["partition"], r["offset"]): r for r in message_jobs.label_posts(spark, data_dir).collect()}
     assert len(scored) == len(texts) == len(labelled)
     for r in scored:
         key = (r["partition"], r["offset"])
