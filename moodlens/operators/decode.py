@@ -21,7 +21,12 @@ CORRUPT = "_corrupt_record"
 BAD_JSON, NO_ID, BAD_TIME = "bad_json", "no_id", "bad_time"
 
 _PARSE_SCHEMA = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_PARSE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 POST_FIELDS = ["id", "user", "text", "hashtags", "location", "true_sentiment"]
 

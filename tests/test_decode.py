@@ -14,7 +14,7 @@ import re
 import pandas as pd
 import pytest
 
-from moodlens.operators.decode import BAD_JSON, BAD_TIME, NO_ID
+from moodlens.operators.decode import BAD_JSON, BAD_TIME, NO_ID, classify_messages
 from moodlens.plans import message_jobs
 
 ISO = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?")
@@ -100,3 +100,18 @@ def test_reject_reasons_match_the_python_decoder(spark, request, folder):
             want[(int(p), int(o))] = reason
     got = {(r["partition"], r["offset"]): r["reason"] for r in message_jobs.rejected_posts(spark, data_dir).collect()}
     assert got == want
+
+
+def test_lenient_json_and_trailing_newlines_are_refused(spark):
+    # Messages made up for this test.
+    payloads = [
+        '{"id": "a", "timestamp": "2024-05-01T10:00:00Z"}',
+        "{'id': 'a', 'timestamp': '2024-05-01T10:00:00Z'}",
+        '{"id": "a", "timestamp": "2024-05-01T10:00:00Z\\n"}',
+        '{"id": "a", "timestamp": "2024-05-01T10:00:00\\n"}',
+    ]
+    messages = spark.createDataFrame(
+        [(0, i, p.encode()) for i, p in enumerate(payloads)], "partition int, offset long, value binary"
+    )
+    got = {r["offset"]: r["reason"] for r in classify_messages(messages).collect()}
+    assert got == {0: None, 1: BAD_JSON, 2: BAD_TIME, 3: BAD_TIME}
