@@ -1,8 +1,8 @@
 """Dashboard refresh: every report recomputed from the two stores at a fixed interval.
 
-One refresh takes a snapshot of the newest posts (at most ``SNAPSHOT_SIZE``,
-the shared input of every post report), writes it to the refresh's own
-folder so the reports read a fixed, lineage-free input, then writes every
+One refresh takes a snapshot of all posts (the shared input of every post
+report), writes it to the refresh's own folder so the reports read a fixed,
+lineage-free input, then writes every
 post report and the alert history beside it.  A refresh folder is complete
 once its ``_manifest`` is written; readers take the newest complete one.
 
@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import hashtag_stats, reports
+from ..schemas import POST_COLUMNS
 from ..session import run_dir
 from . import alert_jobs, inputs
 
@@ -53,7 +54,7 @@ def refresh(
     """Recomputes every report into ``folder`` and returns the manifest rows."""
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     snap_path = f"{folder}/snapshot"
-    reports.snapshot(posts).write.parquet(snap_path)
+    posts.select(*POST_COLUMNS).write.parquet(snap_path)
     snap = spark.read.parquet(snap_path)
     outputs = dict(post_reports(snap), alert_history=reports.alert_history(alerts))
     manifest = []

@@ -32,9 +32,8 @@ def test_two_cycles_write_every_report(spark, odd, scratch):
     assert set(got) == {"kpis", "label_distribution", "timeline", "top_hashtags", "recent_posts", "live_status", "alert_history"}
     assert all(r["cycle"] == 1 and r["interval_seconds"] == 5 for r in got.values())
     posts = inputs.stored_posts(spark, odd)
-    snap = reports.snapshot(posts)
-    assert rows(spark.read.parquet(got["kpis"]["path"])) == rows(reports.kpis(snap))
-    assert rows(spark.read.parquet(got["top_hashtags"]["path"])) == rows(hashtag_stats.top_hashtags(snap))
-    assert rows(spark.read.parquet(got["timeline"]["path"])) == rows(reports.timeline_pivot(snap))
+    assert rows(spark.read.parquet(got["kpis"]["path"])) == rows(reports.kpis(posts))
+    assert rows(spark.read.parquet(got["top_hashtags"]["path"])) == rows(hashtag_stats.top_hashtags(posts))
+    assert rows(spark.read.parquet(got["timeline"]["path"])) == rows(reports.timeline_pivot(posts))
     assert rows(spark.read.parquet(got["alert_history"]["path"])) == rows(alert_jobs.alert_history(spark, odd))
-    assert got["timeline"]["rows"] == reports.timeline_pivot(snap).count()
+    assert got["timeline"]["rows"] == reports.timeline_pivot(posts).count()
