@@ -22,7 +22,7 @@ from ..operators.hashtag_stats import rank_top, tag_uses
 from ..operators.store import AlertStore, PostStore, Quarantine
 from ..session import run_dir, table_path, use_utc
 from ..streaming import pipeline
-from ..streaming.sinks import BatchAlertSink, LabelStoreSink, QuarantineSink, ResultTable
+from ..streaming.sinks import BatchAlertSink, LabelStoreSink, QuarantineSink, ResultTable, stream_writer
 from . import inputs
 
 
@@ -127,7 +127,7 @@ class WindowAlertSink:
             F.col("w.end").alias("timestamp"),
             *alert_ops.FIGURES,
         )
-        self.alerts.append(flagged, "stream-window", batch_id, replace=True)
+        self.alerts.append(flagged, f"{stream_writer(windows)}-window", batch_id, replace=True)
 
 
 def run_window_alerts(spark: SparkSession, source: str, scorer, folders: StreamFolders, max_files_per_trigger: int | None = None) -> AlertStore:

@@ -1,8 +1,9 @@
 """Idempotent micro-batch sinks for ``foreachBatch``.
 
-Every sink writes a micro-batch into folders named by its batch id and
+Every sink writes a micro-batch into folders named by its query and batch id and
 replaces them when the batch is replayed, so a restart that re-runs the last
-uncommitted batch leaves exactly one copy.  An exception inside a sink fails
+uncommitted batch leaves exactly one copy, and a query with a new checkpoint, whose batch ids
+start again at 0, replaces nothing.  An exception inside a sink fails
 the micro-batch, and the query stops without committing it.
 """
 
@@ -20,6 +21,13 @@ from .pipeline import classify, labelled, rejects, spread_batch
 STREAM_WRITER = "stream"
 
 
+def stream_writer(batch: DataFrame) -> str:
+    """The name a query stores its batches under: it stays the same when the
+    query restarts from its checkpoint, and a new checkpoint gets a new one."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{STREAM_WRITER}-{query}" if query else STREAM_WRITER
+
+
 class ResultTable:
     """Rows of a running aggregate, keyed by ``keys``, as an update-mode query
     emits them: each micro-batch writes the rows that changed under its batch
@@ -54,10 +62,10 @@ class ResultTable:
         return grouped.select(*self.keys, *[F.col("__row")[c].alias(c) for c in values])
 
 
-def batch_alert(posts: DataFrame, batch_id: int, negative: int, positive: int) -> DataFrame:
+def batch_alert(posts: DataFrame, writer: str, batch_id: int, negative: int, positive: int) -> DataFrame:
     """The micro-batch's alert row when a flag is set (none for an empty batch)."""
     out = threshold_alerts(posts, [], negative, positive)
-    return out.select(F.lit(f"batch-{batch_id}").alias("alert_key"), F.current_timestamp().alias("timestamp"), "*")
+    return out.select(F.lit(f"{writer}-batch-{batch_id}").alias("alert_key"), F.current_timestamp().alias("timestamp"), "*")
 
 
 class LabelStoreSink:
@@ -84,21 +92,22 @@ class LabelStoreSink:
         self.positive = positive
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        writer = stream_writer(batch)
         classified = classify(spread_batch(batch)).persist()
         try:
             if self.quarantine is not None:
-                self.quarantine.append(rejects(classified), STREAM_WRITER, batch_id, replace=True)
+                self.quarantine.append(rejects(classified), writer, batch_id, replace=True)
             posts = labelled(classified, self.scorer).persist()
             try:
                 order = posts.withColumns(
                     {"_ts": F.col("broker_time"), "_part": F.col("partition"), "_seq": F.col("offset")}
                 )
                 self.store.append(
-                    order.select(*POST_COLUMNS, *ORDER_COLUMNS), STREAM_WRITER, batch_id, replace=True
+                    order.select(*POST_COLUMNS, *ORDER_COLUMNS), writer, batch_id, replace=True
                 )
                 if self.alerts is not None:
-                    alert = batch_alert(posts, batch_id, self.negative, self.positive)
-                    self.alerts.append(alert, STREAM_WRITER, batch_id, replace=True)
+                    alert = batch_alert(posts, writer, batch_id, self.negative, self.positive)
+                    self.alerts.append(alert, writer, batch_id, replace=True)
                 if self.echo_rows > 0:
                     posts.select(*POST_COLUMNS).show(self.echo_rows, truncate=False)
             finally:
@@ -114,7 +123,7 @@ class QuarantineSink:
         self.quarantine = quarantine
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(rejects(classify(batch)), STREAM_WRITER, batch_id, replace=True)
+        self.quarantine.append(rejects(classify(batch)), stream_writer(batch), batch_id, replace=True)
 
 
 class BatchAlertSink:
@@ -128,4 +137,6 @@ class BatchAlertSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         posts = labelled(classify(spread_batch(batch)), self.scorer)
-        self.alerts.append(batch_alert(posts, batch_id, self.negative, self.positive), STREAM_WRITER, batch_id, replace=True)
+        writer = stream_writer(batch)
+        alert = batch_alert(posts, writer, batch_id, self.negative, self.positive)
+        self.alerts.append(alert, writer, batch_id, replace=True)

@@ -124,3 +124,20 @@ def test_fanout_fills_store_and_alerts(spark, tiny, scratch):
     positive = labelled.where("sentiment = 'positive'").count()
     flagged = 100 * negative >= 60 * total or 100 * positive >= 80 * total
     assert alerts.read().count() == (1 if flagged else 0)
+
+
+def test_new_checkpoint_keeps_stored_posts(spark, tiny, scratch):
+    """Two queries, each with its own checkpoint, fill one store from two halves of the topic."""
+
+    class SharedTables(StreamFolders):
+        def table(self, name: str) -> str:
+            return f"{scratch}/shared/{name}"
+
+    for half in ("first", "second"):
+        os.makedirs(f"{scratch}/{half}")
+    halves = stage_topic(tiny, f"{scratch}/first", 2)
+    os.rename(halves[1], f"{scratch}/second/part-001.parquet")
+    scorer = inputs.scorer(spark, tiny)
+    for half in ("first", "second"):
+        store = stream_jobs.run_label_store(spark, f"{scratch}/{half}", scorer, SharedTables(f"{scratch}/run-{half}"))
+    assert rows(store.read()) == rows(message_jobs.upsert_posts(spark, tiny))
