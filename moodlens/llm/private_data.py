@@ -22,8 +22,8 @@ KEY_SETTING = "spark.moodlens.pseudonym.key"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 #: What a private value looks like, by kind.
 PATTERNS = {
-    "credential": r"(?<=(?i:token|secret|password|passwd|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9_\-]{16,200}",
-    "mail": r"(?<![\w.%+\-@])[\w.%+\-]{1,64}@(?:[A-Za-z0-9\-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w@])",
+    "credential": r"(?<=[=:\s\"'])(?=[A-Za-z0-9_\-]{16})(?<=(?i:token|secret|password|passwd|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9_\-]{16,200}",
+    "mail": r"(?<![\w.%+\-@])[\w.%+\-]{1,64}+@(?:[A-Za-z0-9\-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w@])",
     "address": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\w)",
     "date": r"(?<![\w.\-/])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/(?:19|20)[0-9]{2})(?![\w/\-])",
     "card": r"(?<![\w+\-])[0-9](?:[ \-]?[0-9]){12,18}(?![\w\-])",
@@ -31,7 +31,8 @@ PATTERNS = {
     r"|\([0-9]{3}\) ?[0-9]{3}[ .\-][0-9]{4}|[0-9]{3}[.\-][0-9]{3}[.\-][0-9]{4})(?![\w\-])",
     "social": r"(?<![\w\-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\w\-])",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: No private value starts inside a word, which rules out most places at once.
+ANY = r"(?<!\w)(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
 #: First day of the range in which dates are permuted, and its two factors.
 FIRST_DAY, DAYS = "1900-01-01", (250, 292)
 
