@@ -27,6 +27,10 @@ from .token_ids import REMEMBERED, WITH_SPACE, tokenizer_path
 #: How a text is cut into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: Bytes up to which a word is merged one pair at a time; longer ones merge all
+#: places of a pair at once, which takes fewer passes.
+SHORT_WORD = 64
+
 
 def byte_letters() -> dict[str, int]:
     """The characters that stand for bytes in the tokenizer file: printable
@@ -67,6 +71,7 @@ class Bpe:
         order = np.argsort(keys)
         self._pairs, self._pair_ranks = keys[order], order
         self._merge = {(a, b): (r, m) for r, (a, b, m) in enumerate(zip(left.tolist(), right.tolist(), made.tolist()))}
+        self._never = (len(made), -1)
 
     def propose(self, word: bytes) -> list[int]:
         """Greedy longest match from the left."""
@@ -104,6 +109,24 @@ class Bpe:
     def merge(self, word: bytes) -> list[int]:
         """The definition: merges the pair of lowest rank until none is left."""
         parts = [self.ids[word[i : i + 1]] for i in range(len(word))]
+        return self._merge_pairs(parts) if len(word) <= SHORT_WORD else self._merge_passes(parts)
+
+    def _merge_pairs(self, parts: list[int]) -> list[int]:
+        """Merges the first best pair, and looks up only its two neighbours again."""
+        find, never = self._merge.get, self._never
+        ranks = [find(pair, never) for pair in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) is not never:
+            i = ranks.index(best)
+            parts[i : i + 2] = [best[1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = find((parts[i - 1], parts[i]), never)
+            if i < len(ranks):
+                ranks[i] = find((parts[i], parts[i + 1]), never)
+        return parts
+
+    def _merge_passes(self, parts: list[int]) -> list[int]:
+        """Merges all places of the best pair in one pass over the word."""
         while len(parts) > 1:
             ranks = [self._merge.get(pair) for pair in zip(parts, parts[1:])]
             best = min((r for r in ranks if r), default=None)

@@ -38,6 +38,15 @@ def test_words_that_fail_the_check_are_merged(path):
     assert 0 < sum(bpe.propose(w) != e for w, e in zip(words, exact)) < len(words)
 
 
+def test_short_and_long_words_merge_alike(path):
+    rng = random.Random(3)
+    bpe = Bpe(path)
+    for _ in range(500):
+        word = bytes(rng.choices(b"aaabeinst .-", k=rng.randrange(1, 200)))
+        parts = [bpe.ids[bytes([b])] for b in word]
+        assert bpe._merge_pairs(parts[:]) == bpe._merge_passes(parts[:])
+
+
 def test_odd_white_space(path):
     rng = random.Random(1)
     letters = " \t\n\x85 \x1c　ab'sé1-́<|᠎​\x1f"
