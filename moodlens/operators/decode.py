@@ -20,7 +20,13 @@ from ..schemas import PAYLOAD_SCHEMA
 CORRUPT = "_corrupt_record"
 BAD_JSON, NO_ID, BAD_TIME = "bad_json", "no_id", "bad_time"
 
-_PARSE_SCHEMA = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
+_PARSE_SCHEMA = T.StructType(
+    [
+        T.StructField("message", T.ArrayType(PAYLOAD_SCHEMA)),
+        T.StructField("end", T.BooleanType()),
+        T.StructField(CORRUPT, T.StringType()),
+    ]
+)
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
@@ -37,14 +43,25 @@ def payload_text(value: Column) -> Column:
 
 
 def parse_payload(raw: Column) -> Column:
-    """The payload struct with a corrupt-record field; null for null or blank text."""
-    return F.from_json(raw, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    """The payloads found in ``raw``, with a corrupt-record field.
+
+    The parser ignores what follows the first complete value, so the text is read
+    as the one element of an array, with a field behind it.  Text after the
+    object then breaks the array or adds to it.
+    """
+    return F.from_json(F.concat(F.lit('{"message":['), raw, F.lit('],"end":true}')), _PARSE_SCHEMA, _PARSE_OPTIONS)
+
+
+def is_one_object(parsed: Column) -> Column:
+    """Whether the whole text was a single object of the right shape."""
+    whole = parsed[CORRUPT].isNull() & parsed["end"] & (F.size(parsed["message"]) == 1)
+    return F.coalesce(whole & F.get(parsed["message"], F.lit(0)).isNotNull(), F.lit(False))
 
 
-def reject_reason(post: Column, event_time: Column) -> Column:
+def reject_reason(parsed: Column, post: Column, event_time: Column) -> Column:
     """First reason that applies, or null for a valid message."""
     return (
-        F.when(post.isNull() | post[CORRUPT].isNotNull(), F.lit(BAD_JSON))
+        F.when(~is_one_object(parsed), F.lit(BAD_JSON))
         .when(post["id"].isNull() | (post["id"] == ""), F.lit(NO_ID))
         .when(event_time.isNull(), F.lit(BAD_TIME))
     )
@@ -64,13 +81,14 @@ def classify_messages(messages: DataFrame, keep: tuple = ("partition", "offset")
     raw = payload_text(F.col("value"))
     staged = messages.select(*keep, raw.alias("raw"))
 
-    def fields(post: Column) -> Column:
+    def fields(parsed: Column) -> Column:
+        post = F.get(parsed["message"], F.lit(0))
         return let(
             parse_instant(post["timestamp"]),
             lambda event_time: F.struct(
                 *[post[f].alias(f) for f in POST_FIELDS],
                 event_time.alias("timestamp"),
-                reject_reason(post, event_time).alias("reason"),
+                reject_reason(parsed, post, event_time).alias("reason"),
             ),
         )
 

@@ -102,6 +102,18 @@ def test_reject_reasons_match_the_python_decoder(spark, request, folder):
     assert got == want
 
 
+def test_text_around_the_object_is_refused(spark):
+    # Messages made up for this test.
+    one = '{"id": "a", "timestamp": "2024-05-01T10:00:00Z"}'
+    good = [one, f" {one}\n"]
+    bad = [f"{one} x", one + one, f"{one},{one}", one + "}", one + "]", f'{one},"q":1', f"[{one}]", "null", " ", one[:-1]]
+    messages = spark.createDataFrame(
+        [(0, i, p.encode()) for i, p in enumerate(good + bad)], "partition int, offset long, value binary"
+    )
+    got = [r["reason"] for r in classify_messages(messages).orderBy("offset").collect()]
+    assert got == [None] * len(good) + [BAD_JSON] * len(bad)
+
+
 def test_lenient_json_and_trailing_newlines_are_refused(spark):
     # Messages made up for this test.
     payloads = [
