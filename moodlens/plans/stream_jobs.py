@@ -22,7 +22,7 @@ from ..operators.hashtag_stats import rank_top, tag_uses
 from ..operators.store import AlertStore, PostStore, Quarantine
 from ..session import run_dir, table_path, use_utc
 from ..streaming import pipeline
-from ..streaming.sinks import BatchAlertSink, LabelStoreSink, QuarantineSink, ResultTable, stream_writer
+from ..streaming.sinks import BatchAlertSink, LabelStoreSink, QuarantineSink, ResultTable
 from . import inputs
 
 
@@ -113,39 +113,26 @@ def windowed_counts(posts: DataFrame, watermark: str | None = alert_ops.WATERMAR
     return posts.groupBy(window).agg(*alert_ops.label_counts())
 
 
-class WindowAlertSink:
-    """Receives finished windows (append mode) and stores the flagged ones,
-    keyed by window start, in the alert store."""
+def run_window_alerts(spark: SparkSession, source: str, scorer, folders: StreamFolders, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The windows whose shares reach a threshold, by their latest counts.
 
-    def __init__(self, alerts: AlertStore):
-        self.alerts = alerts
-
-    def __call__(self, windows: DataFrame, batch_id: int) -> None:
-        figures = alert_ops.with_shares_and_flags(windows)
-        flagged = alert_ops.flagged(figures).select(
-            F.concat(F.lit("window-"), F.date_format("w.start", "yyyy-MM-dd'T'HH:mm:ss")).alias("alert_key"),
-            F.col("w.end").alias("timestamp"),
-            *alert_ops.FIGURES,
-        )
-        self.alerts.append(flagged, f"{stream_writer(windows)}-window", batch_id, replace=True)
-
-
-def run_window_alerts(spark: SparkSession, source: str, scorer, folders: StreamFolders, max_files_per_trigger: int | None = None) -> AlertStore:
-    """Windows are final once the ten-minute watermark passes their end; each
-    is checked once and stored when a flag is set."""
-    store = AlertStore(spark, folders.table("alerts"))
-    store.ensure()
-    counts = windowed_counts(pipeline.labelled_stream(topic(spark, source, max_files_per_trigger), scorer))
-    writer = counts.writeStream.outputMode("append").foreachBatch(WindowAlertSink(store))
-    pipeline.run_available(writer, folders.checkpoint)
-    return store
+    Every window that changes is stored with its new counts, and the thresholds
+    are applied on reading.  Windows that are still open when the run stops
+    therefore count, and one whose share falls again is no longer an alert.
+    """
+    posts = pipeline.labelled_stream(topic(spark, source, max_files_per_trigger), scorer)
+    bounds = [F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")]
+    table = run_aggregate(
+        windowed_counts(posts).select(*bounds, F.col("*")).drop("w"), ["window_start", "window_end"], folders, "windows"
+    )
+    figures = alert_ops.flagged(alert_ops.with_shares_and_flags(table.read()))
+    return figures.select("window_start", "window_end", *alert_ops.FIGURES)
 
 
 def stream_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored alerts of finished five-minute windows sliding by one minute."""
+    """Alerts of five-minute windows sliding by one minute, over the labelled stream."""
     folders = new_folders(spark, "stream-window-alerts")
-    store = run_window_alerts(spark, topic_path(data_dir), inputs.scorer(spark, data_dir), folders)
-    return store.read().withColumnRenamed("alert_key", "window")
+    return run_window_alerts(spark, topic_path(data_dir), inputs.scorer(spark, data_dir), folders)
 
 
 # --- running aggregates ------------------------------------------------------

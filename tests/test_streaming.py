@@ -55,14 +55,10 @@ def test_timeline_keeps_late_rows(spark, tiny):
     assert rows(stream_jobs.stream_timeline_counts(spark, tiny)) == rows(expected)
 
 
-def test_window_alerts_match_batch_for_closed_windows(spark, tiny):
-    streamed = stream_jobs.stream_window_alerts(spark, tiny)
-    batch = message_jobs.window_alerts(spark, tiny)
-    got = {r["timestamp"]: (r["total_count"], r["negative_count"], r["positive_count"]) for r in streamed.collect()}
-    want = {r["window_end"]: (r["total_count"], r["negative_count"], r["positive_count"]) for r in batch.collect()}
-    # One micro-batch holds every row, so no row is late and every closed window matches.
-    assert got and set(got).issubset(want)
-    assert all(got[k] == want[k] for k in got)
+def test_window_alerts_match_batch(spark, tiny):
+    # One micro-batch holds every row, so no row is late.
+    got = rows(stream_jobs.stream_window_alerts(spark, tiny))
+    assert got and got == rows(message_jobs.window_alerts(spark, tiny))
 
 
 def test_restart_and_replay_give_one_run(spark, tiny, scratch):
