@@ -20,19 +20,32 @@ DEFAULT_KEY = "moodlens"
 KEY_SETTING = "spark.moodlens.pseudonym.key"
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_PHONE_START = r"(?:\+[0-9.]+(?:[ \-]?\([0-9]{2,4}\))?|\([0-9]{2,4}\))"
 #: What a private value looks like, by kind.
 PATTERNS = {
     "credential": r"(?<=[=:\s\"'])(?=[A-Za-z0-9_\-]{16})(?<=(?i:token|secret|password|passwd|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9_\-]{16,200}",
     "mail": r"(?<![\w.%+\-@])[\w.%+\-]{1,64}+@(?:[A-Za-z0-9\-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w@])",
     "address": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\w)",
     "date": r"(?<![\w.\-/])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/(?:19|20)[0-9]{2})(?![\w/\-])",
-    "card": r"(?<![\w+\-])[0-9](?:[ \-]?[0-9]){12,18}(?![\w\-])",
+    # All digit groups in a row, whatever stands beside a card number, and the
+    # start of a phone number before them.
+    "card": rf"(?<![\w+\-]){_PHONE_START}?(?:[ .\-]?[0-9])(?:[ \-]?[0-9]){{12,}}+(?![\w\-])",
     "phone": r"(?<![\w+.])(?:\+[0-9]{1,3}[ .\-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .\-]?[0-9]{2,4}){2,3}"
     r"|\([0-9]{3}\) ?[0-9]{3}[ .\-][0-9]{4}|[0-9]{3}[.\-][0-9]{3}[.\-][0-9]{4})(?![\w\-])",
     "social": r"(?<![\w\-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\w\-])",
 }
 #: No private value starts inside a word, which rules out most places at once.
 ANY = r"(?<!\w)(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
+#: What can stand beside a card number in the same row of digit groups.
+BESIDE_CARDS = "|".join(f"(?:{PATTERNS[kind]})" for kind in ("date", "phone", "social"))
+#: How card numbers are grouped, and the most groups of one.  Among other numbers
+#: only these count: with any grouping, most lists of numbers would hold some
+#: stretch whose check digit is right by chance.
+GROUPED = (
+    r"^[ \-]?(?:[0-9]{13,19}|[0-9]{4}(?:[ \-][0-9]{4}){3}(?:[ \-][0-9]{1,3})?|[0-9]{4}[ \-][0-9]{6}[ \-][0-9]{4,5}"
+    r"|[0-9]{4}(?:[ \-][0-9]{3}){3}|[0-9]{8}[ \-][0-9]{8}|[0-9]{6}[ \-][0-9]{13})$"
+)
+MOST_GROUPS = 5
 #: First day of the range in which dates are permuted, and its two factors.
 FIRST_DAY, DAYS = "1900-01-01", (250, 292)
 
@@ -101,7 +114,52 @@ def _card(key: str, value: Column) -> Column:
     digits, size = _digits(value), F.length(_digits(value))
     body = F.concat(F.substr(digits, F.lit(1), F.lit(1)), permute_digits(key, F.substr(digits, F.lit(2), size - 2)))
     whole = _let(body, lambda b: F.concat(b, ((10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
-    return F.when(luhn_sum(digits) % 10 == 0, _fill(value, whole)).otherwise(value)
+    return _fill(value, whole)
+
+
+def _is_card(value: Column, form: str) -> Column:
+    return F.when(value.rlike(form), luhn_sum(_digits(value)) % 10 == 0).otherwise(False)
+
+
+def _numbers(key: str, value: Column) -> Column:
+    """Replaces the card numbers in a row of digit groups, then what else is
+    private between them."""
+    text = lambda groups, start, n: F.array_join(F.slice(groups, start, n), "")
+
+    def other(rest: Column) -> Column:
+        whole = _is_card(rest, r"^[ \-]?[0-9](?:[ \-]?[0-9]){12,18}$")
+        return F.when(whole, _card(key, rest)).otherwise(_replace(rest, BESIDE_CARDS, lambda _, v: _plain(key, v)))
+
+    def cards(groups: Column) -> Column:
+        """Where each card number starts, its groups, and where the text before it starts."""
+        size = lambda i: F.filter(
+            F.sequence(F.lit(MOST_GROUPS), F.lit(1), F.lit(-1)),
+            lambda n: (i + n <= F.size(groups) + 1) & _is_card(text(groups, i, n), GROUPED),
+        )
+        none = F.array().cast("array<struct<after:int,start:int,n:int>>")
+        add = lambda x, i, n: F.struct(
+            (i + n).alias("next"),
+            F.concat(x.found, F.array(F.struct(x.next.alias("after"), i.alias("start"), n.alias("n")))).alias("found"),
+        )
+        found = F.aggregate(
+            F.sequence(F.lit(1), F.size(groups)),
+            F.struct(F.lit(1).alias("next"), none.alias("found")),
+            lambda x, i: F.when(i < x.next, x).otherwise(
+                _let(size(i), lambda n: F.when(F.size(n) > 0, add(x, i, F.get(n, F.lit(0)))).otherwise(x))
+            ),
+        )
+        # The text after the last card number counts as one before an empty one.
+        return _let(found, lambda x: add(x, F.size(groups) + 1, F.lit(0)).found)
+
+    replaced = lambda groups: F.transform(
+        cards(groups),
+        lambda c: F.concat(
+            other(text(groups, c.after, c.start - c.after)),
+            F.when(c.n > 0, _card(key, text(groups, c.start, c.n))).otherwise(""),
+        ),
+    )
+    groups = F.regexp_extract_all(value, F.lit(rf"^{_PHONE_START}|[ .\-]?[0-9]++"), F.lit(0))
+    return _let(groups, lambda g: F.array_join(replaced(g), ""))
 
 
 def _last_digits(key: str, value: Column, most: int) -> Column:
@@ -127,21 +185,37 @@ def _date(key: str, value: Column) -> Column:
     return F.when(inside, form(lambda f: F.date_format(moved, f))).otherwise(value)
 
 
+def _is_a(value: Column, kind: str) -> Column:
+    return value.rlike(f"^(?:{PATTERNS[kind]})$")
+
+
+def _plain(key: str, value: Column) -> Column:
+    """The pseudonym of a date, a phone number or a social security number."""
+    return F.when(_is_a(value, "date"), _date(key, value)).otherwise(_last_digits(key, value, 10))
+
+
 def pseudonym(key: str, value: Column) -> Column:
     """The pseudonym of one private value; invalid numbers and dates stay."""
-    is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
     digest = _digest(key, value)
     return (
         F.when(value.contains("@"), F.concat(F.substring(digest, 1, 20), F.lit("@example.com")))
-        .when(is_a("address"), _address(key, value))
-        .when(is_a("date"), _date(key, value))
-        .when(is_a("phone") | is_a("social"), _last_digits(key, value, 10))
-        .when(is_a("card"), _card(key, value))
+        .when(_is_a(value, "address"), _address(key, value))
+        .when(_is_a(value, "card"), _numbers(key, value))
+        .when(_is_a(value, "date") | _is_a(value, "phone") | _is_a(value, "social"), _plain(key, value))
         # What only its context marks as private is a credential.
         .otherwise(F.substr(F.repeat(digest, 4), F.lit(1), F.length(value)))
     )
 
 
+def _replace(text: Column, pattern: str, new) -> Column:
+    """``text`` with ``new(text before it, value)`` for every value that matches."""
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    between = F.split(text, pattern, -1)
+    # The last text has no value after it.
+    replaced = F.zip_with(between, values, lambda t, v: F.when(v.isNull(), t).otherwise(F.concat(t, new(t, v))))
+    return F.when(text.rlike(pattern), F.array_join(replaced, "")).otherwise(text)
+
+
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every private value in ``text`` replaced by its pseudonym.
 
@@ -149,11 +223,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     ones among them, stay as they are.  Whoever holds ``key`` can link a known
     value to its pseudonym, so keep it secret.
     """
-    values = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    between = F.split("text", ANY, -1)
-    rest = F.slice(between, 2, F.greatest(F.size(between) - 1, F.lit(0)))
-    replaced = F.concat(between[0], F.array_join(F.zip_with(values, rest, lambda v, t: F.concat(pseudonym(key, v), t)), ""))
-    return docs.withColumn("text", F.when(F.col("text").rlike(ANY), replaced).otherwise(F.col("text")))
+    return docs.withColumn("text", _replace(F.col("text"), ANY, lambda _, v: pseudonym(key, v)))
 
 
 def session_key(spark: SparkSession) -> str:

@@ -49,6 +49,40 @@ def test_private_values(spark):
     assert all(int(o) < 256 for o in re.search(r"\d+\.\d+\.\d+\.\d+", got[5])[0].split("."))
 
 
+# Invented numbers beside test card numbers: what must go, and what may stay.
+BESIDE = {
+    "4111 1111 1111 1111 12/27": ["4111 1111 1111 1111"],
+    "4111 1111 1111 1111 123": ["4111 1111 1111 1111"],
+    "4111-1111-1111-1111 0123": ["4111-1111-1111-1111"],
+    "5 4111111111111111": ["4111111111111111"],
+    "7536784127813050 4111111111111111": ["4111111111111111"],
+    "1234 4111 1111 1111 1111": ["4111 1111 1111 1111"],
+    "3782 822463 10005 1234": ["3782 822463 10005"],
+    "4111111111111111 4929348385146306 77": ["4111111111111111", "4929348385146306"],
+    "+1 212 555 0187 4111 1111 1111 1111": ["212 555 0187", "4111 1111 1111 1111"],
+    "+1 (017) 555-7713 4111 1111 1111 1111": ["555-7713", "4111 1111 1111 1111"],
+    "078-05-1120 4111 1111 1111 1111": ["078-05-1120", "4111 1111 1111 1111"],
+    "12 078-05-1120 1234": ["078-05-1120"],
+}
+
+
+def test_numbers_beside_card_numbers(spark):
+    alone = dict(zip(PRIVATE, run(spark, list(PRIVATE))))
+    got = dict(zip(BESIDE, run(spark, list(BESIDE))))
+    for text, private in BESIDE.items():
+        assert shape(got[text]) == shape(text)
+        for value in private:
+            at = text.index(value)
+            assert got[text][at : at + len(value)] != value, (text, got[text])
+    assert got["4111 1111 1111 1111 12/27"] == alone["4111 1111 1111 1111"] + " 12/27"
+    assert got["078-05-1120 4111 1111 1111 1111"] == f"{alone['078-05-1120']} {alone['4111 1111 1111 1111']}"
+
+
+def test_long_rows_of_numbers_stay(spark):
+    numbers = " ".join(str(i % 90 + 10) for i in range(5_000)) + " " + "7" * 100_000
+    assert run(spark, [numbers]) == [numbers]
+
+
 def test_credentials(spark):
     secret = "04dbebab91ab85687d33eeaaf9ac699e1188f962"
     got = run(spark, [f'x token = "{secret}" y', f"commit {secret}"])
