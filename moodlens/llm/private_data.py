@@ -20,10 +20,21 @@ DEFAULT_KEY = "moodlens"
 KEY_SETTING = "spark.moodlens.pseudonym.key"
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+
+
+def _secret(names: str, least: int) -> str:
+    """A value of at least so many characters after one of the names, up to its
+    closing quote or white space."""
+    ends = (r'(?<=")[^\s"]', r"(?<=')[^\s']", r"[^\s\"']")
+    value = "|".join(f"{end}{{{least},}}+" for end in ends)
+    return rf"(?<=(?i:{names})[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?)(?:{value})"
+
+
 _PHONE_START = r"(?:\+[0-9.]+(?:[ \-]?\([0-9]{2,4}\))?|\([0-9]{2,4}\))"
 #: What a private value looks like, by kind.
 PATTERNS = {
-    "credential": r"(?<=[=:\s\"'])(?=[A-Za-z0-9_\-]{16})(?<=(?i:token|secret|password|passwd|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9_\-]{16,200}",
+    # The first test is cheap and rules out most places.
+    "credential": rf"(?<=[=:]\s{{0,3}}[\"']?)(?:{_secret('token|secret|api_key|apikey', 16)}|{_secret('password|passwd', 6)})",
     "mail": r"(?<![\w.%+\-@])[\w.%+\-]{1,64}+@(?:[A-Za-z0-9\-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w@])",
     "address": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\w)",
     "date": r"(?<![\w.\-/])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/(?:19|20)[0-9]{2})(?![\w/\-])",
@@ -46,6 +57,8 @@ GROUPED = (
     r"|[0-9]{4}(?:[ \-][0-9]{3}){3}|[0-9]{8}[ \-][0-9]{8}|[0-9]{6}[ \-][0-9]{13})$"
 )
 MOST_GROUPS = 5
+#: More characters than the name before a credential and what joins them can have.
+CONTEXT = 24
 #: First day of the range in which dates are permuted, and its two factors.
 FIRST_DAY, DAYS = "1900-01-01", (250, 292)
 
@@ -194,16 +207,18 @@ def _plain(key: str, value: Column) -> Column:
     return F.when(_is_a(value, "date"), _date(key, value)).otherwise(_last_digits(key, value, 10))
 
 
-def pseudonym(key: str, value: Column) -> Column:
-    """The pseudonym of one private value; invalid numbers and dates stay."""
+def pseudonym(key: str, before: Column, value: Column) -> Column:
+    """The pseudonym of one private value; invalid numbers and dates stay, unless
+    the text before them marks them as a credential."""
     digest = _digest(key, value)
+    marked = F.concat(F.right(before, F.lit(CONTEXT)), value).rlike(rf"(?:{PATTERNS['credential']})\z")
+    repeats = F.ceil(F.length(value) / F.length(digest)).cast("int")
     return (
-        F.when(value.contains("@"), F.concat(F.substring(digest, 1, 20), F.lit("@example.com")))
+        F.when(marked, F.substr(F.repeat(digest, repeats), F.lit(1), F.length(value)))
+        .when(value.contains("@"), F.concat(F.substring(digest, 1, 20), F.lit("@example.com")))
         .when(_is_a(value, "address"), _address(key, value))
         .when(_is_a(value, "card"), _numbers(key, value))
-        .when(_is_a(value, "date") | _is_a(value, "phone") | _is_a(value, "social"), _plain(key, value))
-        # What only its context marks as private is a credential.
-        .otherwise(F.substr(F.repeat(digest, 4), F.lit(1), F.length(value)))
+        .otherwise(_plain(key, value))
     )
 
 
@@ -223,7 +238,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     ones among them, stay as they are.  Whoever holds ``key`` can link a known
     value to its pseudonym, so keep it secret.
     """
-    return docs.withColumn("text", _replace(F.col("text"), ANY, lambda _, v: pseudonym(key, v)))
+    return docs.withColumn("text", _replace(F.col("text"), ANY, lambda before, v: pseudonym(key, before, v)))
 
 
 def session_key(spark: SparkSession) -> str:

@@ -89,6 +89,27 @@ def test_credentials(spark):
     assert secret not in got[0] and len(got[0]) == len(f'x token = "{secret}" y') and got[1] == f"commit {secret}"
 
 
+def test_whole_credentials(spark):
+    # All values are made up for the test.
+    long = "Ab3_" * 75
+    cases = [
+        ("token=", "eyJhbGciOiJI.eyJzdWIiOiIxMjM0.c2lnbmF0dXJl", " x"),
+        ('secret: "', "q83vEjRWeJCrze8SNFZ4+/kJq83vEjRWeA==", '" x'),
+        ("api_key = '", long, "'"),
+        ('{"token": "', "0123456789abcdef.01", '"}'),
+        ("password: ", "hunter22", "\nx"),
+        ('passwd="', "it's+me/7", '"'),
+        ("password=", "me@home!", ""),
+        ("apikey=", "1234567890123456", " x"),
+    ]
+    for (start, value, end), got in zip(cases, run(spark, ["".join(c) for c in cases])):
+        new = got.removeprefix(start).removesuffix(end)
+        assert got == start + new + end and re.fullmatch("[0-9a-f]+", new), got
+        assert len(new) == len(value) and new != value
+    stay = ["token = short", "password: no", "the secret of a-long-word-that-is-no-secret"]
+    assert run(spark, stay) == stay
+
+
 def test_clean_texts_stay(spark):
     assert run(spark, CLEAN) == CLEAN
     long = "word 12 " * 200_000
