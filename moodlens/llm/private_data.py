@@ -42,7 +42,8 @@ PATTERNS = {
     # start of a phone number before them.
     "card": rf"(?<![\w+\-]){_PHONE_START}?(?:[ .\-]?[0-9])(?:[ \-]?[0-9]){{12,}}+(?![\w\-])",
     "phone": r"(?<![\w+.])(?:\+[0-9]{1,3}[ .\-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .\-]?[0-9]{2,4}){2,3}"
-    r"|\([0-9]{3}\) ?[0-9]{3}[ .\-][0-9]{4}|[0-9]{3}[.\-][0-9]{3}[.\-][0-9]{4})(?![\w\-])",
+    r"|\([0-9]{3}\) ?[0-9]{3}[ .\-][0-9]{4}|[0-9]{3}[ .\-][0-9]{3}[ .\-][0-9]{4}"
+    r"|0[1-9](?:[ .\-][0-9]{2}){4})(?![\w\-])",
     "social": r"(?<![\w\-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\w\-])",
 }
 #: No private value starts inside a word, which rules out most places at once.
@@ -61,6 +62,8 @@ MOST_GROUPS = 5
 CONTEXT = 24
 #: First day of the range in which dates are permuted, and its two factors.
 FIRST_DAY, DAYS = "1900-01-01", (250, 292)
+#: More moves than a date needs until its day is above 12 again.
+MOST_MOVES = 64
 
 
 def _digest(key: str, *parts: Column) -> Column:
@@ -190,12 +193,31 @@ def _address(key: str, value: Column) -> Column:
 
 
 def _date(key: str, value: Column) -> Column:
-    form = lambda use: F.when(value.contains("-"), use("yyyy-MM-dd")).otherwise(use("dd/MM/yyyy"))
-    day = F.datediff(form(lambda f: F.try_to_timestamp(value, F.lit(f))), F.lit(FIRST_DAY).cast("date"))
-    halves = _feistel(key, F.floor(day / DAYS[1]), day % DAYS[1], tuple(map(F.lit, DAYS)))
-    moved = F.date_add(F.lit(FIRST_DAY).cast("date"), _let(halves, lambda x: (x.l * DAYS[1] + x.r).cast("int")))
-    inside = day.isNotNull() & (day >= 0) & (day < DAYS[0] * DAYS[1])
-    return F.when(inside, form(lambda f: F.date_format(moved, f))).otherwise(value)
+    """Permutes dates.  With slashes, the month comes first only where the other
+    order is no date; such dates are permuted among themselves."""
+    date = lambda day: F.date_add(F.lit(FIRST_DAY).cast("date"), day.cast("int"))
+
+    def move(day: Column) -> Column:
+        halves = _feistel(key, F.floor(day / DAYS[1]), day % DAYS[1], tuple(map(F.lit, DAYS)))
+        return _let(halves, lambda x: x.l * DAYS[1] + x.r)
+
+    def moved(form: str, use=move) -> Column:
+        day = F.datediff(F.try_to_timestamp(value, F.lit(form)), F.lit(FIRST_DAY).cast("date"))
+        inside = lambda d: (d >= 0) & (d < DAYS[0] * DAYS[1])
+        return _let(day, lambda d: F.when(inside(d), F.date_format(date(use(d)), form)))
+
+    # Moving on until the day is above 12 again keeps different dates different.
+    among_themselves = lambda day: F.aggregate(
+        F.sequence(F.lit(1), F.lit(MOST_MOVES)),
+        move(day),
+        lambda d, _: F.when(F.dayofmonth(date(d)) > 12, d).otherwise(move(d)),
+    )
+    new = (
+        F.when(value.contains("-"), moved("yyyy-MM-dd"))
+        .when(F.substring(value, 4, 2) > "12", moved("MM/dd/yyyy", among_themselves))
+        .otherwise(moved("dd/MM/yyyy"))
+    )
+    return F.coalesce(new, value)
 
 
 def _is_a(value: Column, kind: str) -> Column:

@@ -28,9 +28,12 @@ PRIVATE = {
     "97.51.17.173": r"\d+\.\d+\.\d+\.\d+",
     "1984-02-29": r"\d{4}-\d{2}-\d{2}",
     "31/12/1999": r"\d{2}/\d{2}/\d{4}",
+    "12/25/1984": r"(0\d|1[0-2])/(1[3-9]|[23]\d)/\d{4}",
+    "06 12 34 56 78": r"\d{2} \d{2} \d{2} \d{2} \d{2}",
+    "212 555 0187": r"\d{3} \d{3} \d{4}",
     "ana.34@mail7.example.com": r"[0-9a-f]{20}@example\.com",
 }
-CLEAN = ["4929348385146307", "1984-02-30", "300.1.1.1", "version 1.2.3", "a@b", "123456", "plain text", "é\n\t 日本", "", None]
+CLEAN = ["4929348385146307", "1984-02-30", "13/31/1984", "300.1.1.1", "version 1.2.3", "a@b", "123456", "plain text", "é\n\t 日本", "", None]
 
 
 def run(spark, texts):
@@ -127,6 +130,8 @@ def test_dates_are_permuted(spark):
     first = datetime.date(1900, 1, 1)
     days = spark.range(73_000).select(F.date_format(F.date_add(F.lit(first), F.col("id").cast("int")), "yyyy-MM-dd").alias("d"))
     assert days.select(_date("k", F.col("d"))).distinct().count() == 73_000
+    both = days.select(F.explode(F.array(*[F.date_format("d", f) for f in ("dd/MM/yyyy", "MM/dd/yyyy")])).alias("d")).distinct()
+    assert both.select(_date("k", F.col("d"))).distinct().count() == both.count() > 73_000
 
 
 def test_empty_table_and_plan(spark):
