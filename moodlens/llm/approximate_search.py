@@ -3,7 +3,8 @@
 Each table turns the unit vectors by a pseudo-rotation, three rounds of random
 signs and a fast Hadamard transform, and files a vector under the signed axis
 that it is nearest to.  A query looks under its several nearest axes in every
-table.  Everything it finds there is ranked by the exact inner product.
+table.  Everything it finds there is ranked by the exact inner product.  A query
+that finds too few vectors there is compared with all of them.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import tables
-from .vectors import CELL_VECTORS, found_table, highest, in_cells, matrix, slices, top, usable, with_bounds
+from .vectors import CELL_QUERIES, CELL_VECTORS, found_table, highest, in_cells, matrix, slices, top, usable, with_bounds
 
 TABLES = 12
 #: Axes that a query looks under in each table.
@@ -72,8 +73,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """About the ``k`` vectors with the largest inner product for each query.
 
     Both tables have ``vec_id`` and ``vector`` (doubles); a query never finds its
-    own id.  Returns ``query_id``, ``vec_id``, ``score`` (the exact product) and
-    ``rank``; equal scores go to smaller ids.  Zero vectors have no direction
+    own id and gets fewer than ``k`` rows only if there are fewer vectors.  Returns
+    ``query_id``, ``vec_id``, ``score`` (the exact product) and ``rank``; equal
+    scores go to smaller ids.  Zero vectors have no direction
     and are left out.  A frequent direction is split into slices of bounded
     size, and every slice is searched.
     """
@@ -104,7 +106,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         return in_cells(cells, spread.withColumn("cell", F.struct("key", "slice")), best)
 
     home = tables.written(ask(asked.where("probe = 0").withColumn("bound", F.lit(float("-inf")))), "nearest_axis")
-    return top(home.union(ask(with_bounds(asked.where("probe > 0"), home.distinct(), k))).distinct(), k)
+    found = home.union(ask(with_bounds(asked.where("probe > 0"), home.distinct(), k))).distinct()
+    found = tables.written(found, "near_axes")
+    enough = found.groupBy("query_id").count().where(F.col("count") >= k)
+    short = queries.select(F.col("vec_id").alias("query_id"), "vector").join(enough, "query_id", "left_anti")
+    short = tables.written(short, "short_queries")
+    n_short = short.count()
+    if not n_short:
+        return top(found, k)
+    blocks, groups = max(1, -(-vectors.count() // CELL_VECTORS)), -(-n_short // CELL_QUERIES)
+    part = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n).cast("long"))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    everything = vectors.withColumn("block", part("vec_id", blocks)).withColumn("group", each(groups))
+    again = short.withColumn("group", part("query_id", groups)).withColumn("block", each(blocks))
+    again = again.withColumn("bound", F.lit(float("-inf")))
+    cell = F.struct("block", "group")
+    return top(found.union(in_cells(everything.withColumn("cell", cell), again.withColumn("cell", cell), best)).distinct(), k)
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

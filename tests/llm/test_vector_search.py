@@ -66,7 +66,18 @@ def test_approximate_search(spark, monkeypatch):
 def test_fewer_vectors_than_asked_for(spark):
     vectors = usable(spark.createDataFrame([(0, [1.0, 2.0], ""), (1, [1.0, 0.0], "")], SCHEMA))
     assert [tuple(r) for r in largest_products(vectors, vectors, 5).select("query_id", "vec_id").orderBy("query_id").collect()] == [(0, 1), (1, 0)]
-    assert nearest(vectors, vectors, 5).count() <= 2
+    assert sorted((r.query_id, r.vec_id) for r in nearest(vectors, vectors, 5).collect()) == [(0, 1), (1, 0)]
+
+
+def test_wide_vectors_far_apart(spark, monkeypatch):
+    monkeypatch.setattr("moodlens.llm.approximate_search.CELL_VECTORS", 4)
+    monkeypatch.setattr("moodlens.llm.approximate_search.CELL_QUERIES", 3)
+    # Invented vectors, too few for every query to find 20 near its axes.
+    values = np.random.default_rng(6).normal(size=(10, 64)).astype(np.float32)
+    rows = [(i, [float(x) for x in v], "x") for i, v in enumerate(values)]
+    vectors = usable(spark.createDataFrame(rows, SCHEMA))
+    got = sorted((r.query_id, r["rank"], r.vec_id) for r in nearest(vectors, vectors, 20).collect())
+    assert got == [r[:3] for r in brute_force(good(rows), 1, 20)] and len(got) == 90
 
 
 def test_hadamard_keeps_lengths():
