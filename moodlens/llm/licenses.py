@@ -26,8 +26,8 @@ from .batches import bounded
 from .words import NOT_ALPHANUMERIC, word_hashes
 
 THRESHOLD = 0.8
-#: Words from the start of one block to the next; a block is twice as long, so a
-#: notice of up to STEP words lies whole in some block.
+#: Fewest words from the start of one block to the next; longer templates take
+#: their own length.  A block is twice as long, so a notice lies whole in some block.
 STEP = 32
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 #: The opening words of common notices, by label.
@@ -53,6 +53,8 @@ class _Template:
     #: Word numbers in frequency order, and how many of them a match needs.
     words: np.ndarray
     needed: int
+    #: Words from the start of one block to the next.
+    step: int
 
     @property
     def prefix(self) -> np.ndarray:
@@ -64,13 +66,14 @@ class Scanner:
 
     def __init__(self, templates: dict[str, str], phrases: dict[str, str], order: list[int] | None = None) -> None:
         hashes = lambda texts: list(word_hashes([t.encode() for t in texts], NOT_ALPHANUMERIC))
-        sets = [np.unique(w) for w in hashes(templates.values())]
+        texts = hashes(templates.values())
+        sets = [np.unique(w) for w in texts]
         known = np.unique(np.concatenate(sets)) if sets else np.zeros(0, np.uint64)
         self.words = known if order is None else np.array(order, np.int64).view(np.uint64)
         self._sorted, self._number = np.sort(self.words), np.argsort(self.words)
         self.templates = [
-            _Template(label, np.sort(self.numbers(words)), math.ceil(THRESHOLD * len(words)))
-            for label, words in zip(templates, sets)
+            _Template(label, np.sort(self.numbers(words)), math.ceil(THRESHOLD * len(words)), max(STEP, len(text)))
+            for label, words, text in zip(templates, sets, texts)
         ]
         self.phrases = [(label, words) for label, words in zip(phrases.values(), hashes(phrases))]
 
@@ -97,10 +100,10 @@ class Scanner:
         known = np.flatnonzero(numbers >= 0)
         for t in self.templates:
             hits = known[np.isin(numbers[known], t.prefix)]
-            for block in np.unique(np.concatenate([hits // STEP, hits // STEP - 1])).tolist():
+            for block in np.unique(np.concatenate([hits // t.step, hits // t.step - 1])).tolist():
                 if block < 0:
                     continue
-                inside = numbers[block * STEP : (block + 2) * STEP]
+                inside = numbers[block * t.step : (block + 2) * t.step]
                 held = np.unique(inside[inside >= 0])
                 if len(held) < t.needed:
                     continue
@@ -109,7 +112,7 @@ class Scanner:
                     continue
                 common = len(np.intersect1d(t.words, held, assume_unique=True))
                 if common >= t.needed:
-                    found.append((t.label, block * STEP, common / len(t.words)))
+                    found.append((t.label, block * t.step, common / len(t.words)))
         return found
 
 

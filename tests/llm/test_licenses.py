@@ -54,5 +54,13 @@ def test_scan(spark):
     assert some > 30
 
 
+def test_long_template(spark):
+    notice = " ".join(f"n{i}" for i in range(200))
+    rows = [(at, "w " * at + notice + " w" * 50, "x") for at in (0, 1, 31, 150, 199, 200, 333)]
+    got = scan(spark.createDataFrame(rows, SCHEMA), TEMPLATES | {"long": notice}).collect()
+    assert len(got) == len(rows)
+    assert all(("long", 1.0) in {(m.label, m.containment) for m in r["matches"]} for r in got)
+
+
 def test_empty_table(spark):
     assert scan(spark.createDataFrame([], SCHEMA)).count() == 0
