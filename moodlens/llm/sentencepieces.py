@@ -185,7 +185,7 @@ class PieceEncoder:
         """The text of packed ids, without the blank put before it."""
         numbers = np.frombuffer(ids, "<i4").tolist()
         text = b"".join(map(self.pieces.bytes.__getitem__, numbers))
-        if numbers and numbers[0] in self.pieces.after_blank:
+        if next(filter(self.pieces.bytes.__getitem__, numbers), None) in self.pieces.after_blank:
             text = text.removeprefix(b" ")
         return text.decode("utf-8", "replace_each_byte")
 
