@@ -3,12 +3,16 @@
 One pass of ``from_json`` with a fixed schema decides everything: a message
 is valid when its value is a JSON object whose fields have the right shapes,
 whose ``id`` is a non-empty string and whose ``timestamp`` is a full ISO-8601
-date and time.  Unknown fields (an incoming ``sentiment`` among them) are
+date and time.  Text fields take text and numbers, which become their digits, and
+``hashtags`` takes an array of text.  Unknown fields (an incoming ``sentiment`` among them) are
 ignored and missing ones are null.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +39,8 @@ _PARSE_OPTIONS = {
 }
 
 POST_FIELDS = ["id", "user", "text", "hashtags", "location", "true_sentiment"]
+TEXT_FIELDS = ["id", "user", "text", "timestamp", "location", "true_sentiment"]
+_VALUE_SCHEMA = T.StructType([T.StructField("end", T.BooleanType()), T.StructField(CORRUPT, T.StringType())])
 
 
 def payload_text(value: Column) -> Column:
@@ -58,10 +64,48 @@ def is_one_object(parsed: Column) -> Column:
     return F.coalesce(whole & F.get(parsed["message"], F.lit(0)).isNotNull(), F.lit(False))
 
 
-def reject_reason(parsed: Column, post: Column, event_time: Column) -> Column:
+def _parses_as_value(raw: Column) -> Column:
+    """Whether ``raw`` also parses as the value of a single field.
+
+    Text that closes the array of ``parse_payload`` and opens another one fits there,
+    but then it cannot stand where one value has to.
+    """
+    parsed = F.from_json(F.concat(F.lit('{"message":'), raw, F.lit(',"end":true}')), _VALUE_SCHEMA, _PARSE_OPTIONS)
+    return F.coalesce(parsed[CORRUPT].isNull() & parsed["end"], F.lit(False))
+
+
+def _has_declared_types(raw: Column) -> Column:
+    """Whether text fields hold text or numbers, and hashtags an array of text."""
+    value = F.try_parse_json(raw)
+
+    def type_of(field: str) -> Column:
+        return F.coalesce(F.schema_of_variant(F.try_variant_get(value, f"$.{field}", "variant")), F.lit("VOID"))
+
+    texts = [type_of(f).rlike(r"^(VOID|STRING|BIGINT|DOUBLE|FLOAT|DECIMAL.*)$") for f in TEXT_FIELDS]
+    return reduce(and_, texts, type_of("hashtags").isin("VOID", "ARRAY<VOID>", "ARRAY<STRING>"))
+
+
+def has_right_shape(raw: Column, post: Column) -> Column:
+    """Whether every field has a type that it may have.
+
+    The parser turns any value into text where text is declared.  A value that was no
+    text starts like an object, an array, a number or a truth value, so only messages
+    with such a field are parsed again with their types.
+    """
+    doubtful = [post[f].rlike(r"^([{\[]|true$|false$)") for f in TEXT_FIELDS]
+    tags = F.exists(post["hashtags"], lambda tag: tag.rlike(r"^([-{\[0-9]|true$|false$)"))
+    closes_array = raw.rlike(r"\}\s*\]")
+    in_doubt = reduce(or_, [F.coalesce(d, F.lit(False)) for d in (*doubtful, tags)])
+    return F.when(closes_array, _parses_as_value(raw)).otherwise(True) & F.when(
+        in_doubt, _has_declared_types(raw)
+    ).otherwise(True)
+
+
+def reject_reason(raw: Column, parsed: Column, post: Column, event_time: Column) -> Column:
     """First reason that applies, or null for a valid message."""
     return (
         F.when(~is_one_object(parsed), F.lit(BAD_JSON))
+        .when(~has_right_shape(raw, post), F.lit(BAD_JSON))
         .when(post["id"].isNull() | (post["id"] == ""), F.lit(NO_ID))
         .when(event_time.isNull(), F.lit(BAD_TIME))
     )
@@ -88,7 +132,7 @@ def classify_messages(messages: DataFrame, keep: tuple = ("partition", "offset")
             lambda event_time: F.struct(
                 *[post[f].alias(f) for f in POST_FIELDS],
                 event_time.alias("timestamp"),
-                reject_reason(parsed, post, event_time).alias("reason"),
+                reject_reason(F.col("raw"), parsed, post, event_time).alias("reason"),
             ),
         )
 

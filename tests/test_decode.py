@@ -1,9 +1,8 @@
 """Message decoding against a plain-Python decoder of the same rules.
 
 The Python decoder reads each payload with ``json``: an object whose text
-fields hold strings (any other JSON value becomes its JSON text, numbers as
-written), whose ``hashtags`` is absent, null or an array, whose ``id`` is a
-non-empty string and whose ``timestamp`` is a full ISO-8601 date and time.
+fields hold strings or numbers (kept as written), whose ``hashtags`` is absent,
+null or an array of strings, whose ``id`` is a non-empty string and whose ``timestamp`` is a full ISO-8601 date and time.
 """
 
 import datetime as dt
@@ -25,12 +24,6 @@ class Raw(str):
     """A JSON number kept as the text it was written with."""
 
 
-def as_text(v):
-    if v is None or isinstance(v, str):
-        return v
-    return json.dumps(v, separators=(",", ":"))
-
-
 def parse_time(text):
     if text is None or not ISO.fullmatch(text):
         return None
@@ -59,10 +52,12 @@ def py_decode(value):
     tags = obj.get("hashtags")
     if tags is not None and not isinstance(tags, list):
         return BAD_JSON, None
-    if tags is not None and any(isinstance(t, (dict, list)) for t in tags):
+    if any(t is not None and (isinstance(t, Raw) or not isinstance(t, str)) for t in tags or []):
+        return BAD_JSON, None
+    fields = {f: obj.get(f) for f in TEXT_FIELDS}
+    if any(v is not None and not isinstance(v, str) for v in fields.values()):
         return BAD_JSON, None
-    fields = {f: as_text(obj.get(f)) for f in TEXT_FIELDS}
-    fields["hashtags"] = None if tags is None else [as_text(t) for t in tags]
+    fields["hashtags"] = tags
     if not fields["id"]:
         return NO_ID, None
     fields["timestamp"] = parse_time(fields["timestamp"])
@@ -114,6 +109,31 @@ def test_text_around_the_object_is_refused(spark):
     assert got == [None] * len(good) + [BAD_JSON] * len(bad)
 
 
+def test_fields_of_the_wrong_type_are_refused(spark):
+    # Messages made up for this test.
+    time = '"timestamp": "2024-05-01T10:00:00Z"'
+    good = [
+        '{"id": 7, "user": 1.5, "text": null, "hashtags": null, %s}',
+        '{"id": "[a]", "user": "true", "text": "{\\"a\\": 1}", "hashtags": ["2024", "[x]", null], %s}',
+        '{"id": "a", "hashtags": [], "more": [{"x": [{}]}], "text": "}] ,", %s}',
+        '{"id": "a", "hashtags": ["1", null], "more": {"id": [1]}, %s}',
+    ]
+    bad = [
+        '{"id": {"a": 1}, %s}', '{"id": ["a"], %s}', '{"id": "a", "text": {"b": "c"}, %s}', '{"id": "a", "user": [], %s}',
+        '{"id": "a", "text": true, %s}', '{"id": "a", "hashtags": [1], %s}', '{"id": "a", "hashtags": ["b", 2], %s}',
+        '{"id": "a", "hashtags": [{"b": 1}], %s}', '{"id": "a", "hashtags": [["b"]], %s}', '{"id": "a", "hashtags": {}, %s}',
+        '{"id": "a", "hashtags": [false], %s}', '{"id": "a", %s}],"x":[{}', '{"id": "a", %s} ] , "message":[{}',
+    ]
+    payloads = [p % time for p in good + bad]
+    messages = spark.createDataFrame(
+        [(0, i, p.encode()) for i, p in enumerate(payloads)], "partition int, offset long, value binary"
+    )
+    got = classify_messages(messages).orderBy("offset").collect()
+    assert [r["reason"] for r in got] == [None] * len(good) + [BAD_JSON] * len(bad)
+    assert [r["reason"] for r in got] == [py_decode(p.encode())[0] for p in payloads]
+    assert (got[0]["id"], got[0]["user"]) == ("7", "1.5")
+
+
 def test_lenient_json_and_trailing_newlines_are_refused(spark):
     # Messages made up for this test.
     payloads = [
