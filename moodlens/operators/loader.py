@@ -24,6 +24,7 @@ def load_rows(loaded_posts: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         F.lit(loaded_at).cast("timestamp").alias("_ts"),
         F.lit(0).alias("_part"),
         F.col("load_batch").cast("long").alias("_seq"),
+        F.lit(0).alias("_rev"),
     )
 
 

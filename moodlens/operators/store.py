@@ -8,6 +8,9 @@ All writes are appends of whole batches; nothing is ever deleted:
   ``(_ts, _part, _seq)`` (for the stream job: broker time, topic partition and
   offset).  Readers keep the version with the largest key per ``id``, so the
   message written last wins even when its event time is earlier.
+* A revision (``_rev``) ends the key.  A job that changes fields of a stored
+  version writes it again with the next revision, so the change wins over that
+  version and over no message written after it.
 * A reset opens a new generation ``gen=N``; readers see only the newest one.
   Older generations stay on disk for a retention job to remove.
 
@@ -28,6 +31,7 @@ ORDER_FIELDS = [
     T.StructField("_ts", T.TimestampType()),
     T.StructField("_part", T.IntegerType()),
     T.StructField("_seq", T.LongType()),
+    T.StructField("_rev", T.IntegerType()),
 ]
 ORDER_COLUMNS = [f.name for f in ORDER_FIELDS]
 PARTITION_FIELDS = [
@@ -40,6 +44,11 @@ PARTITION_COLUMNS = [f.name for f in PARTITION_FIELDS]
 STORED_POST_SCHEMA = T.StructType(POST_SCHEMA.fields + ORDER_FIELDS + PARTITION_FIELDS)
 
 
+def message_order() -> dict[str, Column]:
+    """The write-order key of posts that came with topic messages."""
+    return {"_ts": F.col("broker_time"), "_part": F.col("partition"), "_seq": F.col("offset"), "_rev": F.lit(0)}
+
+
 def latest_per_id(df: DataFrame, order: list, key: str = "id", columns: list = POST_COLUMNS) -> DataFrame:
     """One row per ``key``: the row with the largest ``order`` tuple.
 
@@ -71,7 +80,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _child_values(spark: SparkSession, path: str, column: str) -> list:
+def child_values(spark: SparkSession, path: str, column: str) -> list:
     """Values of the partition folders ``column=value`` directly under ``path``."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
@@ -100,7 +109,7 @@ class PostStore:
         return True
 
     def generation(self) -> int:
-        gens = [int(g) for g in _child_values(self.spark, self.path, "gen")]
+        gens = [int(g) for g in child_values(self.spark, self.path, "gen")]
         return max(gens, default=0)
 
     def reset(self) -> int:
@@ -114,7 +123,7 @@ class PostStore:
         return gen
 
     def append(self, posts: DataFrame, writer: str, batch: int, gen: int | None = None, replace: bool = False) -> None:
-        """Appends one batch of labelled posts carrying ``_ts, _part, _seq``.
+        """Appends one batch of labelled posts carrying the write-order key.
 
         Writing the same batch again is harmless: its rows collapse on read.
         With ``replace`` the batch's folder is overwritten instead, so a
@@ -126,6 +135,7 @@ class PostStore:
             F.col("_ts").cast("timestamp").alias("_ts"),
             F.col("_part").cast("int").alias("_part"),
             F.col("_seq").cast("long").alias("_seq"),
+            F.col("_rev").cast("int").alias("_rev"),
             F.lit(gen).cast("int").alias("gen"),
             F.lit(writer).alias("writer"),
             F.lit(int(batch)).cast("long").alias("batch"),
@@ -139,9 +149,11 @@ class PostStore:
         gen = self.generation()
         return self.spark.read.schema(STORED_POST_SCHEMA).parquet(self.path).where(F.col("gen") == gen)
 
-    def read(self) -> DataFrame:
-        """One row per id, the version written last, with the post columns."""
-        return latest_per_id(self.versions(), [F.col(c) for c in ORDER_COLUMNS])
+    def read(self, with_order: bool = False) -> DataFrame:
+        """One row per id, the version written last, with the post columns and,
+        if asked for, its write-order key."""
+        columns = POST_COLUMNS + (ORDER_COLUMNS if with_order else [])
+        return latest_per_id(self.versions(), [F.col(c) for c in ORDER_COLUMNS], columns=columns)
 
 
 ALERT_STORE_SCHEMA = T.StructType(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.labels import label_from_compound
 from ..operators.decode import classify_messages, valid_posts
 from ..operators.lexicon import lexicon_scorer
-from ..operators.store import latest_per_id
+from ..operators.store import latest_per_id, message_order
 from ..schemas import POST_COLUMNS
 from ..session import use_utc
 from ..sources.tables import read_table
@@ -20,7 +20,8 @@ def spread(df: DataFrame, keys: tuple = ()) -> DataFrame:
     """Spreads ``df`` over the cluster when it arrives in fewer partitions than
     there are cores (a single large row group reads as one task).
 
-    With ``keys`` the rows are hash-partitioned on them, which needs no sort
+    ``df`` is a plain scan: counting the partitions of a plan with a shuffle would
+    run the shuffle.  With ``keys`` the rows are hash-partitioned on them, which needs no sort
     to stay deterministic on retry; otherwise they are dealt round-robin.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -52,7 +53,7 @@ def scorer(spark: SparkSession, data_dir: str):
 
 def label(posts: DataFrame, scorer_, components: bool = False) -> DataFrame:
     """Adds ``compound`` (and parts) and ``sentiment`` to posts with ``text``."""
-    scored = scorer_.with_scores(spread(posts), "text", components)
+    scored = scorer_.with_scores(posts, "text", components)
     return scored.withColumn("sentiment", label_from_compound(F.col("compound")))
 
 
@@ -63,7 +64,7 @@ def labelled(spark: SparkSession, data_dir: str, components: bool = False) -> Da
 
 def write_order(df: DataFrame) -> DataFrame:
     """The stream store's write-order key: broker time, partition, offset."""
-    return df.withColumns({"_ts": F.col("broker_time"), "_part": F.col("partition"), "_seq": F.col("offset")})
+    return df.withColumns(message_order())
 
 
 def stream_store_view(labelled_messages: DataFrame, extra: tuple = ()) -> DataFrame:

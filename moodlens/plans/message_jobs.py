@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashtags import merge_hashtags as merge_tags
-from ..operators import accuracy, alerts, hashtag_stats, reports
+from ..operators import accuracy, alerts, hashtag_stats, incidents, reports, revisions, vocabulary
 from ..operators.decode import raw_event_times, rejected_messages
 from ..operators.lexicon import load_lexicon as checked_lexicon
 from ..operators.lexicon import validated
 from ..operators.store import ORDER_COLUMNS, PostStore
 from ..schemas import POST_COLUMNS
 from ..session import run_dir
+from ..sources import json_files
 from ..sources.tables import read_table
 from . import inputs
 
@@ -75,6 +76,48 @@ def window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.window_alerts(inputs.labelled(spark, data_dir))
 
 
+def labelled_outline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times, labels and hashtags of every valid message, written once, for jobs that
+    go over them several times: posts are then scored once."""
+    path = run_dir(spark, "labelled")
+    outline = inputs.labelled(spark, data_dir).select("timestamp", "broker_time", "sentiment", "hashtags")
+    outline.write.parquet(path)
+    return spark.read.schema(outline.schema).parquet(path)
+
+
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waves of negative or positive opinion, made of the windows that raise an alert."""
+    posts = labelled_outline(spark, data_dir)
+    return incidents.alert_incidents(alerts.window_alerts(posts), posts)
+
+
+def alert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows whose alerts change once the posts that came too late are counted."""
+    return revisions.alert_revisions(inputs.labelled(spark, data_dir))
+
+
+def lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the stored posts that neither the lexicon nor the modifiers hold."""
+    posts = inputs.stream_store_view(inputs.decoded(spark, data_dir).withColumn("sentiment", F.lit(None)))
+    modifiers = read_table(spark, data_dir, "modifier_terms")
+    return vocabulary.lexicon_gaps(posts, load_lexicon(spark, data_dir), modifiers)
+
+
+def rejected_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages were refused for each reason, from the quarantine."""
+    return rejected_posts(spark, data_dir).groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def search_bulk_files(spark: SparkSession, data_dir: str, index: str = "posts") -> DataFrame:
+    """The stream's post store as bulk files for a search index, read back."""
+    path = run_dir(spark, "bulk")
+    json_files.export_bulk_files(json_files.post_documents(stream_store(spark, data_dir)), path, index)
+    fields = F.from_json("document", json_files.DOCUMENT_FIELDS)
+    return json_files.read_bulk_files(spark, path).select("index_name", "doc_id", fields.alias("d")).select(
+        "index_name", "doc_id", "d.*"
+    )
+
+
 def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the post store from the labelled messages and reads it back:
     one row per id, the message written last."""
@@ -120,7 +163,7 @@ def messages_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten tags of all valid messages in bounded memory (Misra-Gries)."""
-    uses = hashtag_stats.tag_uses(inputs.spread(inputs.decoded(spark, data_dir)))
+    uses = hashtag_stats.tag_uses(inputs.decoded(spark, data_dir))
     return hashtag_stats.heavy_hitters(uses, k=10)
 
 
@@ -159,5 +202,5 @@ def custom_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.user_scorer import PandasModel, label_with, mean_valence_model
 
     model = PandasModel(mean_valence_model(lexicon_dict(read_table(spark, data_dir, "lexicon_terms"))))
-    posts = inputs.spread(inputs.decoded(spark, data_dir))
+    posts = inputs.decoded(spark, data_dir)
     return label_with(posts, model).select("partition", "offset", "id", "compound", "sentiment")

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ..functions.hashtags import extract_hashtags as extract_tags
 from ..operators import alerts, hashtag_stats, reports
+from ..operators.history import version_history
 from ..operators.loader import direct_load
+from ..operators.relabel import relabel
 from ..operators.store import AlertStore, PostStore
 from ..schemas import ALERT_COLUMNS, POST_COLUMNS
 from ..session import run_dir
@@ -33,6 +35,36 @@ def direct_load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def load_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which version of each post readers see during a bulk load, from the loaded store.
+
+    Each load batch is a group of rows that become visible together.
+    """
+    store = PostStore(spark, run_dir(spark, "posts"))
+    direct_load(store, inputs.loaded(spark, data_dir), reset=True)
+    return version_history(store.versions().select(*POST_COLUMNS, "_seq"), commit="_seq")
+
+
+LOAD_VISIBILITY_SQL = """
+SELECT *, lead(visible_from) OVER (PARTITION BY id ORDER BY visible_from) AS replaced_at
+FROM (SELECT DISTINCT * RENAME (load_batch AS visible_from) FROM loaded_posts)
+"""
+
+
+def relabel_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores the loaded posts, which came with labels, and replaces the stored labels."""
+    store = PostStore(spark, run_dir(spark, "posts"))
+    direct_load(store, inputs.loaded(spark, data_dir), reset=True)
+    return relabel(store, inputs.scorer(spark, data_dir))
+
+
+def scan_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored posts written as JSON arrays and read back with the fixed schema."""
+    path = run_dir(spark, "json-arrays")
+    json_files.write_json_arrays(inputs.stored_posts(spark, data_dir), path)
+    return json_files.read_json_array(spark, path)
+
+
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows sent and posts created by a load into an empty store."""
     store = PostStore(spark, run_dir(spark, "posts"))
@@ -272,13 +304,31 @@ def publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read_messages(spark, path).select("key", "value")
 
 
+def ensure_stores(posts: PostStore, alert_store: AlertStore) -> None:
+    """Creates each store if it is absent; one that exists keeps its rows."""
+    posts.ensure()
+    alert_store.ensure()
+
+
+def filled_stores(spark: SparkSession, data_dir: str, root: str) -> tuple[PostStore, AlertStore]:
+    """New stores under ``root`` with the loaded posts and the logged alerts."""
+    posts, alert_store = PostStore(spark, f"{root}/posts"), AlertStore(spark, f"{root}/alerts")
+    ensure_stores(posts, alert_store)
+    direct_load(posts, inputs.loaded(spark, data_dir))
+    logged = inputs.alert_log(spark, data_dir).withColumnRenamed("alert_id", "alert_key")
+    alert_store.append(logged, writer="log", batch=0)
+    return posts, alert_store
+
+
 def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Creates the post and alert stores when absent and lists their columns."""
+    """Creates the post and alert stores when absent and lists their columns.
+
+    The stores are filled and the step runs again, as on every start of a job; what
+    is listed are the stores that it then leaves.
+    """
     root = run_dir(spark, "stores")
-    posts, alert_store = PostStore(spark, f"{root}/posts"), AlertStore(spark, f"{root}/alerts")
-    for _ in range(2):
-        posts.ensure()
-        alert_store.ensure()
+    posts, alert_store = filled_stores(spark, data_dir, root)
+    ensure_stores(posts, alert_store)
     rows = []
     for name, df in (("posts", posts.read()), ("alerts", alert_store.read().drop("alert_key"))):
         for pos, field in enumerate(df.schema.fields, start=1):

@@ -1,9 +1,10 @@
 """Jobs that read the post topic as a stream.
 
 Each job reads ``post_messages`` of ``data_dir`` with the streaming file
-source (a Kafka topic gives the same rows through ``sources.topic``), runs
-until everything available has been processed, and returns its result table
-read back as a batch DataFrame.  Progress is checkpointed under a fresh
+source, runs until everything available has been processed, and returns its
+result table read back as a batch DataFrame.  The ``run_*`` functions take a
+path or any streaming DataFrame with the topic's columns, such as
+``sources.topic.kafka_stream``.  Progress is checkpointed under a fresh
 folder of the session's shared checkpoint folder; calling the ``run_*``
 functions again with the same folders resumes after the last committed
 micro-batch, so stopping and restarting neither loses nor repeats rows.
@@ -21,8 +22,10 @@ from ..operators import alerts as alert_ops
 from ..operators.hashtag_stats import rank_top, tag_uses
 from ..operators.store import AlertStore, PostStore, Quarantine
 from ..session import run_dir, table_path, use_utc
+from ..sources.tables import read_table
+from ..sources.topic import write_segments
 from ..streaming import pipeline
-from ..streaming.sinks import BatchAlertSink, LabelStoreSink, QuarantineSink, ResultTable
+from ..streaming.sinks import LEDGER_KEYS, BatchAlertSink, LabelStoreSink, QuarantineSink, ResultTable
 from . import inputs
 
 
@@ -44,8 +47,11 @@ def new_folders(spark: SparkSession, name: str) -> StreamFolders:
     return StreamFolders(run_dir(spark, name))
 
 
-def topic(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def topic(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stream itself, or the message files at a path as a stream."""
     use_utc(spark)
+    if isinstance(source, DataFrame):
+        return source
     return pipeline.topic_stream(spark, source, max_files_per_trigger)
 
 
@@ -53,30 +59,94 @@ def topic_path(data_dir: str) -> str:
     return table_path(data_dir, "post_messages")
 
 
+#: Messages of a topic partition that a micro-batch of a segmented topic takes.
+SEGMENT = 100_000
+#: The fewest micro-batches in which a segmented topic is read.
+MICRO_BATCHES = 4
+#: The same for alerts on single micro-batches.
+ALERT_BATCHES = 24
+
+
+def segmented_topic(spark: SparkSession, data_dir: str, micro_batches: int = MICRO_BATCHES, segment: int = SEGMENT) -> DataFrame:
+    """The topic as a stream of bounded micro-batches.
+
+    The topic table may be one large file, which a file stream can only take whole.
+    It is laid out as log segments first, each of at most ``segment`` offsets and
+    small enough that at least ``micro_batches`` are needed.
+    """
+    messages = read_table(spark, data_dir, "post_messages")
+    last = messages.agg(F.max("offset")).first()[0] or 0
+    path = run_dir(spark, "topic-segments")
+    write_segments(messages, path, max(min(segment, (last + 1) // micro_batches), 1))
+    return topic(spark, path, max_files_per_trigger=1)
+
+
 # --- post store ------------------------------------------------------------
 
 
+def label_store_sink(
+    spark: SparkSession, scorer, folders: StreamFolders, alerts: bool = False, ledger: bool = False, console: bool = False
+) -> LabelStoreSink:
+    """The post store and quarantine of ``folders``, created if absent, as a sink."""
+    store = PostStore(spark, folders.table("posts"))
+    store.ensure()
+    alert_store = AlertStore(spark, folders.table("alerts")) if alerts else None
+    if alert_store:
+        alert_store.ensure()
+    return LabelStoreSink(
+        scorer,
+        store,
+        Quarantine(spark, folders.table("quarantine")),
+        alert_store,
+        ResultTable(spark, folders.table("ledger"), LEDGER_KEYS) if ledger else None,
+        console,
+    )
+
+
 def run_label_store(
-    spark: SparkSession, source: str, scorer, folders: StreamFolders, echo_rows: int = 0,
+    spark: SparkSession, source: str | DataFrame, scorer, folders: StreamFolders, console: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> PostStore:
     """Decode, label and upsert the topic into the post store; quarantine rejects."""
-    store = PostStore(spark, folders.table("posts"))
-    store.ensure()
-    sink = LabelStoreSink(scorer, store, Quarantine(spark, folders.table("quarantine")), echo_rows=echo_rows)
+    sink = label_store_sink(spark, scorer, folders, console=console)
     writer = topic(spark, source, max_files_per_trigger).writeStream.foreachBatch(sink)
     pipeline.run_available(writer, folders.checkpoint)
-    return store
+    return sink.store
 
 
 def stream_label_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post store the stream job leaves: one row per id, last write wins."""
     folders = new_folders(spark, "stream-label-store")
-    store = run_label_store(spark, topic_path(data_dir), inputs.scorer(spark, data_dir), folders, echo_rows=5)
+    store = run_label_store(spark, topic_path(data_dir), inputs.scorer(spark, data_dir), folders, console=True)
     return store.read()
 
 
-def run_rejects(spark: SparkSession, source: str, folders: StreamFolders, max_files_per_trigger: int | None = None) -> Quarantine:
+def stream_restart_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post store after a run that was stopped mid-topic and then started again.
+
+    The first run stops once a micro-batch has been stored.  The second goes on from
+    its checkpoint; a micro-batch that was cut short is read and stored again.
+    """
+    folders = new_folders(spark, "stream-restart")
+    sink = label_store_sink(spark, inputs.scorer(spark, data_dir), folders)
+    messages = segmented_topic(spark, data_dir)
+    pipeline.run_until(messages.writeStream.foreachBatch(sink), folders.checkpoint, batches=1)
+    pipeline.run_available(messages.writeStream.foreachBatch(sink), folders.checkpoint)
+    return sink.store.read()
+
+
+def stream_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each micro-batch read from each topic partition, and whether it raised an alert."""
+    folders = new_folders(spark, "stream-ledger")
+    sink = label_store_sink(spark, inputs.scorer(spark, data_dir), folders, alerts=True, ledger=True)
+    pipeline.run_available(segmented_topic(spark, data_dir).writeStream.foreachBatch(sink), folders.checkpoint)
+    return sink.ledger.read().select(
+        "batch_id", "partition", "first_offset", "last_offset", "messages", "accepted",
+        "negative_count", "positive_count", "negative_alert", "positive_alert",
+    )
+
+
+def run_rejects(spark: SparkSession, source: str | DataFrame, folders: StreamFolders, max_files_per_trigger: int | None = None) -> Quarantine:
     quarantine = Quarantine(spark, folders.table("quarantine"))
     writer = topic(spark, source, max_files_per_trigger).writeStream.foreachBatch(QuarantineSink(quarantine))
     pipeline.run_available(writer, folders.checkpoint)
@@ -91,7 +161,7 @@ def stream_rejected_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- alerts ----------------------------------------------------------------
 
 
-def run_batch_alerts(spark: SparkSession, source: str, scorer, folders: StreamFolders, max_files_per_trigger: int | None = None) -> AlertStore:
+def run_batch_alerts(spark: SparkSession, source: str | DataFrame, scorer, folders: StreamFolders, max_files_per_trigger: int | None = None) -> AlertStore:
     store = AlertStore(spark, folders.table("alerts"))
     store.ensure()
     writer = topic(spark, source, max_files_per_trigger).writeStream.foreachBatch(BatchAlertSink(scorer, store))
@@ -100,9 +170,13 @@ def run_batch_alerts(spark: SparkSession, source: str, scorer, folders: StreamFo
 
 
 def stream_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts raised per micro-batch of the labelled stream, from the alert store."""
+    """Alerts raised per micro-batch of the labelled stream, from the alert store.
+
+    Opinion turns for minutes at a time, so the micro-batches are kept short.
+    """
     folders = new_folders(spark, "stream-batch-alerts")
-    return run_batch_alerts(spark, topic_path(data_dir), inputs.scorer(spark, data_dir), folders).read()
+    messages = segmented_topic(spark, data_dir, micro_batches=ALERT_BATCHES)
+    return run_batch_alerts(spark, messages, inputs.scorer(spark, data_dir), folders).read()
 
 
 def windowed_counts(posts: DataFrame, watermark: str | None = alert_ops.WATERMARK) -> DataFrame:
@@ -113,7 +187,7 @@ def windowed_counts(posts: DataFrame, watermark: str | None = alert_ops.WATERMAR
     return posts.groupBy(window).agg(*alert_ops.label_counts())
 
 
-def run_window_alerts(spark: SparkSession, source: str, scorer, folders: StreamFolders, max_files_per_trigger: int | None = None) -> DataFrame:
+def run_window_alerts(spark: SparkSession, source: str | DataFrame, scorer, folders: StreamFolders, max_files_per_trigger: int | None = None) -> DataFrame:
     """The windows whose shares reach a threshold, by their latest counts.
 
     Every window that changes is stored with its new counts, and the thresholds
@@ -216,21 +290,16 @@ def stream_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_fanout(
-    spark: SparkSession, source: str, scorer, folders: StreamFolders, echo_rows: int = 20,
+    spark: SparkSession, source: str | DataFrame, scorer, folders: StreamFolders, console: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> tuple:
     """One query, one read of the topic per micro-batch, three sinks: the
     labelled rows go to the console, the post store and (when a flag is set)
     the alert store."""
-    store = PostStore(spark, folders.table("posts"))
-    store.ensure()
-    alerts = AlertStore(spark, folders.table("alerts"))
-    alerts.ensure()
-    quarantine = Quarantine(spark, folders.table("quarantine"))
-    sink = LabelStoreSink(scorer, store, quarantine, alerts=alerts, echo_rows=echo_rows)
+    sink = label_store_sink(spark, scorer, folders, alerts=True, console=console)
     writer = topic(spark, source, max_files_per_trigger).writeStream.foreachBatch(sink)
     pipeline.run_available(writer, folders.checkpoint)
-    return store, alerts
+    return sink.store, sink.alerts
 
 
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +315,7 @@ LIVE_REPORTS = ("kpis", "hashtag_counts", "timeline_counts")
 
 
 def start_live_reports(
-    spark: SparkSession, source: str, scorer, folders: StreamFolders, interval: str = "10 seconds",
+    spark: SparkSession, source: str | DataFrame, scorer, folders: StreamFolders, interval: str = "10 seconds",
     max_files_per_trigger: int | None = None,
 ) -> tuple:
     """Starts the three running reports, each a stateful aggregation of the

@@ -73,6 +73,20 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return stream
 
 
+def write_segments(messages: DataFrame, path: str, size: int) -> None:
+    """Writes a topic's messages as log segments that a stream can take one by one.
+
+    A file holds up to ``size`` neighbouring offsets of a topic partition, and later
+    offsets are written later.  ``file_stream`` takes the oldest files first, so with
+    ``max_files_per_trigger`` a micro-batch has a bounded size and every partition is
+    read in offset order, however the files are dealt to micro-batches.
+    """
+    last = messages.agg(F.max("offset")).first()[0]
+    for first in range(0, -1 if last is None else last + 1, size):
+        segment = messages.where(F.col("offset").between(first, first + size - 1))
+        segment.repartition("partition").sortWithinPartitions("partition", "offset").write.mode("append").parquet(path)
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """The topic's messages as a batch from Parquet message files."""
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)

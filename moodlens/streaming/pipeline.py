@@ -36,6 +36,15 @@ def labelled(classified: DataFrame, scorer, components: bool = False) -> DataFra
     return scored.withColumn("sentiment", label_from_compound(F.col("compound")))
 
 
+def processed(classified: DataFrame, scorer) -> DataFrame:
+    """Every message of ``classified`` with the label of its post, if it is valid.
+    Only refused messages keep their raw text."""
+    valid = F.col("reason").isNull()
+    return scorer.with_scores(classified, "text").withColumns(
+        {"sentiment": F.when(valid, label_from_compound(F.col("compound"))), "raw": F.when(~valid, F.col("raw"))}
+    )
+
+
 def labelled_stream(messages: DataFrame, scorer) -> DataFrame:
     """Every valid message of a topic stream, decoded and labelled."""
     return labelled(classify(messages), scorer)
@@ -64,6 +73,20 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
     return query
 
 
+def run_until(writer: DataStreamWriter, checkpoint: str, batches: int) -> None:
+    """Runs a query until that many micro-batches are complete, then stops it.
+
+    What it has read so far is checkpointed, so a later run goes on from there.
+    """
+    query = writer.option("checkpointLocation", checkpoint).start()
+    try:
+        while not any(p.batchId >= batches - 1 and p.numInputRows for p in query.recentProgress):
+            if query.awaitTermination(0.1):
+                break
+    finally:
+        query.stop()
+
+
 def run_on_interval(
     writer: DataStreamWriter, checkpoint: str, interval: str, name: str | None = None
 ) -> StreamingQuery:

@@ -14,9 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.alerts import NEGATIVE_THRESHOLD, POSITIVE_THRESHOLD, threshold_alerts
-from ..operators.store import AlertStore, ORDER_COLUMNS, PostStore, Quarantine, path_exists
+from ..operators.ledger import partition_counts
+from ..operators.store import (
+    ORDER_COLUMNS,
+    AlertStore,
+    PostStore,
+    Quarantine,
+    child_values,
+    message_order,
+    path_exists,
+)
 from ..schemas import POST_COLUMNS
-from .pipeline import classify, labelled, rejects, spread_batch
+from .pipeline import classify, labelled, processed, rejects, spread_batch
 
 STREAM_WRITER = "stream"
 
@@ -33,6 +42,9 @@ class ResultTable:
     emits them: each micro-batch writes the rows that changed under its batch
     id, and a reader keeps each key's row from the latest batch.
 
+    Batch ids start again with a new checkpoint, so the batches of each query have a
+    numbered folder of their own, and the latest query's figures count.
+
     State lives in the query's checkpoint; this table only holds results, so
     its size is the number of keys times the batches that touched them.
     """
@@ -44,20 +56,29 @@ class ResultTable:
 
     def ensure(self, schema: T.StructType) -> None:
         if not path_exists(self.spark, self.path):
-            empty = self.spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch", T.LongType())]))
-            empty.write.mode("ignore").partitionBy("batch").parquet(self.path)
+            fields = [T.StructField("run", T.StringType()), T.StructField("batch", T.LongType())]
+            empty = self.spark.createDataFrame([], T.StructType(schema.fields + fields))
+            empty.write.mode("ignore").partitionBy("run", "batch").parquet(self.path)
+
+    def _run(self, rows: DataFrame) -> str:
+        """The folder name of the query that writes ``rows``, numbered in order."""
+        query = stream_writer(rows)
+        runs = child_values(self.spark, self.path, "run")
+        known = [run for run in runs if run.endswith(f"-{query}")]
+        return known[0] if known else f"{len(runs) + 1:08d}-{query}"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        out = rows.withColumn("batch", F.lit(int(batch_id)).cast("long"))
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path)
+        out = rows.withColumns({"run": F.lit(self._run(rows)), "batch": F.lit(int(batch_id)).cast("long")})
+        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("run", "batch").parquet(self.path)
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         self.write(rows, batch_id)
 
     def read(self) -> DataFrame:
         rows = self.spark.read.parquet(self.path)
-        values = [c for c in rows.columns if c not in self.keys and c != "batch"]
-        latest = F.max_by(F.struct(*values), F.col("batch")).alias("__row")
+        values = [c for c in rows.columns if c not in (*self.keys, "run", "batch")]
+        latest = F.max_by(F.struct(*values), F.struct("run", "batch")).alias("__row")
         grouped = rows.groupBy(*self.keys).agg(latest) if self.keys else rows.agg(latest).where(F.col("__row").isNotNull())
         return grouped.select(*self.keys, *[F.col("__row")[c].alias(c) for c in values])
 
@@ -68,10 +89,28 @@ def batch_alert(posts: DataFrame, writer: str, batch_id: int, negative: int, pos
     return out.select(F.lit(f"{writer}-batch-{batch_id}").alias("alert_key"), F.current_timestamp().alias("timestamp"), "*")
 
 
+def _print_rows(rows) -> None:
+    for row in rows:
+        print(row.value, flush=True)
+
+
+def echo(posts: DataFrame) -> None:
+    """Prints every post in full as a line of JSON, on the console of the task that
+    holds it, so that no micro-batch is brought to one machine to be shown."""
+    posts.select(F.to_json(F.struct(*POST_COLUMNS)).alias("value")).foreachPartition(_print_rows)
+
+
+LEDGER_KEYS = ["batch_id", "partition"]
+
+
 class LabelStoreSink:
-    """Quarantines refused messages, labels the valid ones and upserts them
-    into the post store; optionally checks the batch for an alert and echoes
-    labelled rows to the console."""
+    """Labels a micro-batch once and hands it to several sinks.
+
+    Valid posts are upserted into the post store.  Refused messages go to the
+    quarantine, an alert to the alert store if the whole micro-batch reaches a
+    threshold, and what was read of each topic partition to the ledger, where these
+    are given.  ``console`` prints the labelled posts too.
+    """
 
     def __init__(
         self,
@@ -79,7 +118,8 @@ class LabelStoreSink:
         store: PostStore,
         quarantine: Quarantine | None = None,
         alerts: AlertStore | None = None,
-        echo_rows: int = 0,
+        ledger: ResultTable | None = None,
+        console: bool = False,
         negative: int = NEGATIVE_THRESHOLD,
         positive: int = POSITIVE_THRESHOLD,
     ):
@@ -87,33 +127,30 @@ class LabelStoreSink:
         self.store = store
         self.quarantine = quarantine
         self.alerts = alerts
-        self.echo_rows = int(echo_rows)
+        self.ledger = ledger
+        self.console = console
         self.negative = negative
         self.positive = positive
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         writer = stream_writer(batch)
-        classified = classify(spread_batch(batch)).persist()
+        messages = processed(classify(spread_batch(batch)), self.scorer).persist()
         try:
+            posts = messages.where(F.col("reason").isNull())
             if self.quarantine is not None:
-                self.quarantine.append(rejects(classified), writer, batch_id, replace=True)
-            posts = labelled(classified, self.scorer).persist()
-            try:
-                order = posts.withColumns(
-                    {"_ts": F.col("broker_time"), "_part": F.col("partition"), "_seq": F.col("offset")}
-                )
-                self.store.append(
-                    order.select(*POST_COLUMNS, *ORDER_COLUMNS), writer, batch_id, replace=True
-                )
-                if self.alerts is not None:
-                    alert = batch_alert(posts, writer, batch_id, self.negative, self.positive)
-                    self.alerts.append(alert, writer, batch_id, replace=True)
-                if self.echo_rows > 0:
-                    posts.select(*POST_COLUMNS).show(self.echo_rows, truncate=False)
-            finally:
-                posts.unpersist()
+                self.quarantine.append(rejects(messages), writer, batch_id, replace=True)
+            stored = posts.withColumns(message_order()).select(*POST_COLUMNS, *ORDER_COLUMNS)
+            self.store.append(stored, writer, batch_id, replace=True)
+            if self.alerts is not None:
+                alert = batch_alert(posts, writer, batch_id, self.negative, self.positive)
+                self.alerts.append(alert, writer, batch_id, replace=True)
+            if self.ledger is not None:
+                read = partition_counts(messages, self.negative, self.positive)
+                self.ledger.write(read.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+            if self.console:
+                echo(posts)
         finally:
-            classified.unpersist()
+            messages.unpersist()
 
 
 class QuarantineSink:

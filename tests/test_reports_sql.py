@@ -9,6 +9,7 @@ from helpers import duck, rows
 CASES = {
     "load_report": (store_jobs.load_report, store_jobs.LOAD_REPORT_SQL),
     "direct_load_posts": (store_jobs.direct_load_posts, store_jobs.STORED_POSTS_SQL),
+    "load_visibility": (store_jobs.load_visibility, store_jobs.LOAD_VISIBILITY_SQL),
     "kpis": (store_jobs.kpis, store_jobs.KPIS_SQL),
     "label_distribution": (store_jobs.label_distribution, store_jobs.LABEL_DISTRIBUTION_SQL),
     "timeline_counts": (store_jobs.timeline_counts, store_jobs.TIMELINE_COUNTS_SQL),

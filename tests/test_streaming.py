@@ -112,7 +112,7 @@ def test_kpis_resume_from_checkpoint(spark, tiny, scratch):
 
 def test_fanout_fills_store_and_alerts(spark, tiny, scratch):
     folders = StreamFolders(os.path.join(scratch, "fanout"))
-    store, alerts = stream_jobs.run_fanout(spark, stream_jobs.topic_path(tiny), inputs.scorer(spark, tiny), folders, echo_rows=2)
+    store, alerts = stream_jobs.run_fanout(spark, stream_jobs.topic_path(tiny), inputs.scorer(spark, tiny), folders)
     assert rows(store.read()) == rows(message_jobs.upsert_posts(spark, tiny))
     labelled = inputs.labelled(spark, tiny)
     total = labelled.count()
