@@ -9,10 +9,13 @@ Documents that agree on a band of coordinates are candidates.  Every link is
 confirmed on the full shingle sets.  Linked documents form groups:
 
 1. equal shingle sets collapse into one node,
-2. each node of a bucket is checked against the bucket's smallest node, and the
-   confirmed links are contracted into components,
+2. each node of a bucket is checked against the bucket's hub, and the confirmed
+   links are contracted into components.  The hub is the node that shares most
+   buckets with others, which is near the middle of its group: the text that the
+   others were copied from, if it is there,
 3. within the buckets that still hold several components, pairs from different
-   components are checked.
+   components are checked.  Only their nodes get a longer signature, which tells
+   texts just below the threshold from those above it.
 
 Pairs inside one component cannot change the result, so a group of many
 thousand copies costs a few checks per member and not one per pair.
@@ -29,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from . import tables
+from .batches import bounded
 from .components import components
 from .tables import written
 from .words import mix, shingles, word_hashes
@@ -40,6 +44,8 @@ SIMILARITY_PERCENT = 75
 BANDS, ROWS = 32, 4
 #: Coordinates whose lowest bits estimate a similarity before texts are compared.
 SKETCH_BITS = 256
+#: The same for texts that no hub has linked.
+LONG_SKETCH_BITS = 4096
 #: Candidates stay down to five standard errors below the threshold.
 STANDARD_ERRORS = 5
 _UNIVERSE = 1 << 20
@@ -48,19 +54,21 @@ _UNIVERSE = 1 << 20
 class Signer:
     """Signatures of shingle sets from two seeded permutations."""
 
-    def __init__(self, seed: int = 1) -> None:
+    def __init__(self, coordinates: int = SKETCH_BITS, seed: int = 1) -> None:
+        self.coordinates = coordinates
         ranks = np.random.default_rng(seed).permutation(_UNIVERSE).astype(np.uint32)
-        circle = np.concatenate([ranks, ranks[:SKETCH_BITS]])
-        self._slices = np.lib.stride_tricks.sliding_window_view(circle, SKETCH_BITS)
+        circle = np.concatenate([ranks, ranks[:coordinates]])
+        self._slices = np.lib.stride_tricks.sliding_window_view(circle, coordinates)
         self._place = np.uint64(int(np.random.default_rng(seed + 1).integers(1 << 62)))
         self._band = np.arange(1, BANDS + 1, dtype=np.uint64)
 
     def signature(self, shingle_set: np.ndarray) -> np.ndarray:
-        """The smallest shifted rank for each of SKETCH_BITS shifts."""
+        """The smallest shifted rank for each coordinate's shift."""
         places = (mix(shingle_set ^ self._place) & np.uint64(_UNIVERSE - 1)).astype(np.int64)
-        least = np.full(SKETCH_BITS, _UNIVERSE, np.uint32)
-        for i in range(0, len(places), 2048):
-            np.minimum(least, self._slices[places[i : i + 2048]].min(axis=0), out=least)
+        least = np.full(self.coordinates, _UNIVERSE, np.uint32)
+        step = (1 << 19) // self.coordinates
+        for i in range(0, len(places), step):
+            np.minimum(least, self._slices[places[i : i + step]].min(axis=0), out=least)
         return least
 
     def bands(self, signature: np.ndarray) -> np.ndarray:
@@ -84,7 +92,7 @@ def _lists(rows: list[np.ndarray | None], width: int) -> pa.Array:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     signer = Signer()
-    for batch in batches:
+    for batch in bounded(batches):
         nodes, sizes, bits, bands = [], [], [], []
         for words in word_hashes(batch.column("text").to_pylist()):
             found = shingles(words, SHINGLE_WORDS)
@@ -123,14 +131,22 @@ def signed(docs: DataFrame) -> DataFrame:
     return written(source.mapInArrow(_sign, schema), "signed_documents")
 
 
-def _may_link(a: str, b: str) -> Column:
+def _sign_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    signer = Signer(LONG_SKETCH_BITS)
+    for batch in bounded(batches):
+        sets = (shingles(words, SHINGLE_WORDS) for words in word_hashes(batch.column("text").to_pylist()))
+        bits = _lists([signer.bits(signer.signature(found)) for found in sets], LONG_SKETCH_BITS // 64)
+        yield pa.RecordBatch.from_arrays([batch.column("node"), bits], ["node", "bits"])
+
+
+def _may_link(a: str, b: str, coordinates: int = SKETCH_BITS) -> Column:
     """Whether sizes and signature bits allow the similarity of a link."""
     wanted = SIMILARITY_PERCENT / 100
     # Two sets of similarity s agree on a lowest bit with probability (1 + s) / 2.
     differ = (1 - wanted) / 2
-    most = SKETCH_BITS * differ + STANDARD_ERRORS * (SKETCH_BITS * differ * (1 - differ)) ** 0.5
+    most = coordinates * differ + STANDARD_ERRORS * (coordinates * differ * (1 - differ)) ** 0.5
     apart = sum(
-        (F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(SKETCH_BITS // 64)),
+        (F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(coordinates // 64)),
         F.lit(0),
     )
     sizes = [F.col(f"{x}.n_shingles") for x in (a, b)]
@@ -152,16 +168,16 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked))
 
 
+def _texts(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One text for each of ``nodes``."""
+    texts = documents.select("node", F.col("doc.text").cast("binary").alias("text"))
+    return texts.join(nodes.distinct(), "node", "left_semi").dropDuplicates(["node"])
+
+
 def _links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of nodes whose full shingle sets are similar enough."""
     pairs = written(pairs, "candidate_pairs")
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = written(
-        documents.select("node", F.col("doc.text").cast("binary").alias("text"))
-        .join(needed, "node", "left_semi")
-        .dropDuplicates(["node"]),
-        "candidate_texts",
-    )
+    texts = written(_texts(documents, pairs.select(F.col("a").alias("node")).union(pairs.select("b"))), "candidate_texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return written(both.select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long"), "links")
 
@@ -175,8 +191,11 @@ def groups(documents: DataFrame) -> DataFrame:
         "shingle_sets",
     )
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
-    hubs = placed.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    shared = written(placed.join(hubs.select("bucket", "hub"), "bucket"), "shared_buckets")
+    sizes = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = written(placed.join(sizes, "bucket"), "shared_buckets")
+    company = shared.groupBy("node").agg(F.sum("size").alias("company"))
+    middle = shared.join(company, "node").groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
+    shared = written(shared.select("bucket", "node").join(middle, "bucket"), "hubs")
     sketches = nodes.select("node", "n_shingles", "bits")
 
     stars = (
@@ -190,19 +209,23 @@ def groups(documents: DataFrame) -> DataFrame:
 
     members = (
         shared.select("bucket", "node")
-        .join(sketches, "node")
         .join(near, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     several = members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     members = written(members.join(several.select("bucket"), "bucket", "left_semi"), "open_buckets")
+    long = _texts(documents, members.select("node")).mapInArrow(_sign_long, "node long, bits array<long>")
+    members = written(
+        members.join(nodes.select("node", "n_shingles"), "node").join(written(long, "long_signatures"), "node"),
+        "open_members",
+    )
     rest = (
         members.alias("x")
         .join(
             members.alias("y"),
             (F.col("x.bucket") == F.col("y.bucket"))
             & (F.col("x.component") < F.col("y.component"))
-            & _may_link("x", "y"),
+            & _may_link("x", "y", LONG_SKETCH_BITS),
         )
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
