@@ -46,6 +46,8 @@ BANDS, ROWS = 32, 4
 SKETCH_BITS = 256
 #: The same for texts that no hub has linked.
 LONG_SKETCH_BITS = 4096
+#: Size of the bitmap of wanted texts: at most 131,072 rows of 64 bits.
+BITMAP_BITS = 1 << 23
 #: Candidates stay down to five standard errors below the threshold.
 STANDARD_ERRORS = 5
 _UNIVERSE = 1 << 20
@@ -169,9 +171,19 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _texts(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One text for each of ``nodes``."""
-    texts = documents.select("node", F.col("doc.text").cast("binary").alias("text"))
-    return texts.join(nodes.distinct(), "node", "left_semi").dropDuplicates(["node"])
+    """One text for each of ``nodes``.
+
+    A bitmap of the nodes goes to every task first, so that the texts of most other
+    documents are never shuffled.  It has a fixed size: with very many nodes more
+    texts pass it, and the join after it still keeps only those of ``nodes``.
+    """
+    nodes = written(nodes.distinct(), "wanted_nodes")
+    place = F.pmod("node", F.lit(BITMAP_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    bitmap = nodes.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    texts = documents.select("node", F.col("doc.text").cast("binary").alias("text"), F.floor(place / 64).alias("word"))
+    passed = texts.join(F.broadcast(bitmap), "word").where(F.getbit("bits", (place % 64).cast("int")) == 1)
+    return passed.select("node", "text").join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
 def _links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -214,9 +226,12 @@ def groups(documents: DataFrame) -> DataFrame:
     )
     several = members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     members = written(members.join(several.select("bucket"), "bucket", "left_semi"), "open_buckets")
+    places = members.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))  # at most BANDS
     long = _texts(documents, members.select("node")).mapInArrow(_sign_long, "node long, bits array<long>")
     members = written(
-        members.join(nodes.select("node", "n_shingles"), "node").join(written(long, "long_signatures"), "node"),
+        members.join(nodes.select("node", "n_shingles"), "node")
+        .join(places, "node")
+        .join(written(long, "long_signatures"), "node"),
         "open_members",
     )
     rest = (
@@ -225,10 +240,11 @@ def groups(documents: DataFrame) -> DataFrame:
             members.alias("y"),
             (F.col("x.bucket") == F.col("y.bucket"))
             & (F.col("x.component") < F.col("y.component"))
-            & _may_link("x", "y", LONG_SKETCH_BITS),
+            & _may_link("x", "y", LONG_SKETCH_BITS)
+            # Nodes that share several buckets meet in the first of them only.
+            & (F.col("x.bucket") == F.array_min(F.array_intersect("x.buckets", "y.buckets"))),
         )
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        .distinct()
     )
     return components(_links(rest, documents).union(near.select("node", "component")))
 
