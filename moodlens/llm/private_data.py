@@ -9,14 +9,16 @@ digits stay valid.  Mail addresses and credentials get keyed digests.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import tables
 
 ROUNDS = 8
-#: Key of the pseudonyms where the session does not set KEY_SETTING.
-DEFAULT_KEY = "moodlens"
+#: Names the key of the pseudonyms.  Whoever has it can tell which pseudonym belongs
+#: to a known value, so it is set to a secret, or drawn anew for a session.
 KEY_SETTING = "spark.moodlens.pseudonym.key"
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
@@ -264,7 +266,13 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
 
 def session_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, DEFAULT_KEY)
+    """The session's key.  Only with a key that is set do pseudonyms stay the same
+    from one session to the next."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:

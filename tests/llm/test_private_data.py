@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from moodlens.llm.private_data import _date, permute_digits, pseudonymise
+from moodlens.llm.private_data import KEY_SETTING, _date, permute_digits, pseudonymise, session_key
 
 
 def luhn(number):
@@ -139,3 +139,16 @@ def test_empty_table_and_plan(spark):
     out = pseudonymise(docs, "k")
     assert out.count() == 0 and out.schema == docs.schema
     assert "Python" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_key_is_drawn_where_none_is_set(spark):
+    spark.conf.unset(KEY_SETTING)
+    try:
+        drawn = session_key(spark)
+        assert len(drawn) == 64 and session_key(spark) == drawn
+        spark.conf.unset(KEY_SETTING)
+        assert session_key(spark) != drawn
+        spark.conf.set(KEY_SETTING, "made up for this test")
+        assert session_key(spark) == "made up for this test"
+    finally:
+        spark.conf.unset(KEY_SETTING)
