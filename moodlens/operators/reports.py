@@ -55,12 +55,13 @@ def kpis(posts: DataFrame) -> DataFrame:
 
 
 def label_distribution(posts: DataFrame) -> DataFrame:
-    """Posts per non-null label, with the French display name."""
+    """Posts per non-null label, the most frequent first, with the French display name."""
     return (
         posts.where(F.col("sentiment").isNotNull())
         .groupBy("sentiment")
         .count()
         .select("sentiment", french_label(F.col("sentiment")).alias("label_fr"), "count")
+        .orderBy(F.desc("count"), "sentiment")
     )
 
 

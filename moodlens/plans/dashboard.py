@@ -15,10 +15,12 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import hashtag_stats, reports
+from ..operators.alerts import NEGATIVE_THRESHOLD, POSITIVE_THRESHOLD
 from ..schemas import POST_COLUMNS
 from ..session import run_dir
 from . import alert_jobs, inputs
@@ -36,7 +38,17 @@ def check_interval(seconds: int) -> int:
     return int(seconds)
 
 
-def post_reports(snap: DataFrame) -> dict[str, DataFrame]:
+@dataclass(frozen=True)
+class Options:
+    """What a viewer can set: how far back the live reports look, and the shares of
+    negative and positive posts, in percent, from which the status is an alert."""
+
+    minutes: int = 30
+    negative: int = NEGATIVE_THRESHOLD
+    positive: int = POSITIVE_THRESHOLD
+
+
+def post_reports(snap: DataFrame, options: Options = Options()) -> dict[str, DataFrame]:
     """The post reports over one snapshot."""
     return {
         "kpis": reports.kpis(snap),
@@ -44,19 +56,28 @@ def post_reports(snap: DataFrame) -> dict[str, DataFrame]:
         "timeline": reports.timeline_pivot(snap),
         "top_hashtags": hashtag_stats.top_hashtags(snap),
         "recent_posts": reports.recent_posts(snap),
-        "live_status": reports.live_status(snap),
+        "live_status": reports.live_status(
+            snap, minutes=options.minutes, negative=options.negative, positive=options.positive
+        ),
     }
 
 
 def refresh(
-    spark: SparkSession, posts: DataFrame, alerts: DataFrame, folder: str, cycle: int, interval: int
+    spark: SparkSession,
+    posts: DataFrame,
+    alerts: DataFrame,
+    folder: str,
+    cycle: int,
+    interval: int,
+    options: Options = Options(),
 ) -> DataFrame:
     """Recomputes every report into ``folder`` and returns the manifest rows."""
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     snap_path = f"{folder}/snapshot"
     posts.select(*POST_COLUMNS).write.parquet(snap_path)
     snap = spark.read.parquet(snap_path)
-    outputs = dict(post_reports(snap), alert_history=reports.alert_history(alerts))
+    history = reports.alert_history(alerts, minutes=options.minutes)
+    outputs = dict(post_reports(snap, options), alert_history=history)
     manifest = []
     for name, df in outputs.items():
         path = f"{folder}/{name}"
@@ -75,6 +96,7 @@ def run(
     interval: int = DEFAULT_INTERVAL,
     cycles: int | None = None,
     sleep: Callable[[float], None] = time.sleep,
+    options: Options = Options(),
 ) -> DataFrame:
     """Refreshes every ``interval`` seconds, ``cycles`` times (forever when
     None); each cycle re-reads both stores.  Returns the last manifest."""
@@ -83,7 +105,7 @@ def run(
     last = None
     while cycles is None or cycle < cycles:
         started = time.monotonic()
-        last = refresh(spark, read_posts(), read_alerts(), f"{folder}/cycle={cycle}", cycle, interval)
+        last = refresh(spark, read_posts(), read_alerts(), f"{folder}/cycle={cycle}", cycle, interval, options)
         cycle += 1
         if cycles is None or cycle < cycles:
             sleep(max(0.0, interval - (time.monotonic() - started)))

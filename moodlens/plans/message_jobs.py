@@ -96,9 +96,14 @@ def alert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.alert_revisions(inputs.labelled(spark, data_dir))
 
 
+def unlabelled_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows the stream job stores, without labels, for jobs that need no score."""
+    return inputs.stream_store_view(inputs.decoded(spark, data_dir).withColumn("sentiment", F.lit(None).cast("string")))
+
+
 def lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of the stored posts that neither the lexicon nor the modifiers hold."""
-    posts = inputs.stream_store_view(inputs.decoded(spark, data_dir).withColumn("sentiment", F.lit(None)))
+    posts = unlabelled_store(spark, data_dir)
     modifiers = read_table(spark, data_dir, "modifier_terms")
     return vocabulary.lexicon_gaps(posts, load_lexicon(spark, data_dir), modifiers)
 
@@ -191,7 +196,7 @@ def learned_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     model = classifier.fit(inputs.stored_posts(spark, data_dir))
     path = classifier.save_model(model, run_dir(spark, "classifier"))
-    return classifier.predict(classifier.load_model(path), stream_store(spark, data_dir))
+    return classifier.predict(classifier.load_model(path), unlabelled_store(spark, data_dir))
 
 
 def custom_scorer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,21 @@ def test_interval_bounds():
             dashboard.check_interval(bad)
 
 
+def test_viewer_options_reach_the_reports(spark, odd, scratch):
+    posts, log = inputs.stored_posts(spark, odd), alert_jobs.read_alert_log(spark, odd)
+    options = dashboard.Options(minutes=120, negative=30, positive=90)
+    manifest = dashboard.refresh(spark, posts, log, f"{scratch}/one", 0, 5, options)
+    got = {r["report"]: spark.read.parquet(r["path"]) for r in manifest.collect()}
+    assert rows(got["live_status"]) == rows(reports.live_status(posts, minutes=120, negative=30, positive=90))
+    assert rows(got["live_status"]) != rows(reports.live_status(posts))
+    assert rows(got["alert_history"]) == rows(reports.alert_history(log, minutes=120))
+
+
+def test_labels_come_by_frequency(spark, odd):
+    counts = [r["count"] for r in reports.label_distribution(inputs.stored_posts(spark, odd)).collect()]
+    assert len(counts) > 2 and counts == sorted(counts, reverse=True)
+
+
 def test_two_cycles_write_every_report(spark, odd, scratch):
     pauses = []
     manifest = dashboard.run(
