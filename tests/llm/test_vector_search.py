@@ -45,7 +45,16 @@ def test_exact_search(spark, monkeypatch, scale):
     found = largest_products(vectors, vectors.where("vec_id % 10 = 0"), 5)
     got = sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found.collect())
     expected = brute_force(good(rows, lambda x: math.floor(x * scale)), 10, 5)
-    assert got == [(*r[:3], float(r[3])) for r in expected]
+    assert got == expected
+
+
+def test_products_beyond_doubles(spark):
+    # Made up so that products differ only in digits that a double rounds off.
+    rows = [(0, [2.0**30, 1.0], "")] + [(i, [2.0**30, float(i)], "") for i in range(1, 9)] + [(9, [-(2.0**100), 0.0], "")]
+    vectors = integer_vectors(spark.createDataFrame(rows[:9], SCHEMA), 1)
+    found = largest_products(vectors, vectors.where("vec_id = 0"), 3).orderBy("rank").collect()
+    assert [(r.vec_id, int(r.score)) for r in found] == [(i, 2**60 + i) for i in (8, 7, 6)]
+    assert integer_vectors(spark.createDataFrame(rows[9:], SCHEMA)).first().vector == [-(2.0**108), 0.0]
 
 
 def test_approximate_search(spark, monkeypatch):
