@@ -108,31 +108,22 @@ class Scorer:
     def __init__(self, entry, rules: Rules = Rules()):
         self.entry = entry
         self.rules = rules
+        self._columns = {}
 
     def token_valences(self, text: Column) -> Column:
         """The array of final per-token valences of ``text`` (rules 1 to 5)."""
         r = self.rules
-        info = F.transform(
-            tokens(text),
-            lambda t: F.struct(
-                ((t == F.upper(t)) & (t != F.lower(t))).alias("caps"),
-                F.coalesce(self.entry(F.lower(t)), no_entry()).alias("e"),
-            ),
-        )
-        has_lower = F.regexp_like(text, F.lit(r"\p{Ll}"))
 
-        def valences(arr: Column, first_contrast: Column, lower: Column) -> Column:
-            def kind_at(i, back):
-                return F.coalesce(F.get(arr, i - back)["e"]["k"], F.lit(0))
-
-            def final(x, i):
-                v = x["e"]["v"]
-                v = v + F.when(x["caps"] & lower, _sign(v) * r.caps_boost).otherwise(0.0)
+        def valences(words: Column, entries: Column, kinds: Column, first_contrast: Column) -> Column:
+            def final(v, i):
+                word = F.get(words, i)
+                caps = (word == F.upper(word)) & (word != F.lower(word)) & F.regexp_like(text, F.lit(r"\p{Ll}"))
+                v = v + F.when(caps, _sign(v) * r.caps_boost).otherwise(0.0)
                 for back, decay in zip((1, 2, 3), r.degree_decay):
-                    k = kind_at(i, back)
+                    k = F.get(kinds, i - back)
                     step = r.degree_step * decay
                     v = v + F.when(k == 1, _sign(v) * step).when(k == 2, -_sign(v) * step).otherwise(0.0)
-                negations = sum((kind_at(i, back) == 3).cast("int") for back in (1, 2, 3))
+                negations = sum(F.when(F.get(kinds, i - back) == 3, 1).otherwise(0) for back in (1, 2, 3))
                 v = v * F.pow(F.lit(r.negation_factor), negations)
                 return (
                     F.when(first_contrast < 0, v)
@@ -145,14 +136,22 @@ class Scorer:
             # without one (unknown, or a degree word) scores 0 with no further
             # work; most tokens of a post are such tokens.
             return F.transform(
-                arr, lambda x, i: F.when((x["e"]["v"] == 0.0) | x["e"]["k"].isin(1, 2), F.lit(0.0)).otherwise(final(x, i))
+                entries, lambda e, i: F.when((e["v"] != 0.0) & ~e["k"].isin(1, 2), final(e["v"], i)).otherwise(0.0)
+            )
+
+        def from_entries(words: Column, entries: Column) -> Column:
+            return let(
+                entries["k"],
+                lambda kinds: let(
+                    F.coalesce(F.array_position(kinds, 4), F.lit(0)) - 1,
+                    lambda first_contrast: valences(words, entries, kinds, first_contrast),
+                ),
             )
 
         return let(
-            info,
-            lambda arr: let(
-                F.array_position(F.transform(arr, lambda x: x["e"]["k"] == 4), True) - 1,
-                lambda fc: let(has_lower, lambda lower: valences(arr, fc, lower)),
+            tokens(text),
+            lambda words: let(
+                F.transform(words, lambda t: self.entry(F.lower(t))), lambda entries: from_entries(words, entries)
             ),
         )
 
@@ -215,7 +214,13 @@ class Scorer:
         return let(text, lambda t: let(self.token_valences(t), lambda v: summary(t, v)))
 
     def with_scores(self, df: DataFrame, text_col: str = "text", components: bool = False) -> DataFrame:
-        """Adds ``compound`` (and ``pos``, ``neg``, ``neu`` when ``components``)."""
+        """Adds ``compound`` (and ``pos``, ``neg``, ``neu`` when ``components``).
+
+        The expression is built once for each column name, as building it takes longer
+        than scoring a small micro-batch.
+        """
         names = ["compound"] + (["pos", "neg", "neu"] if components else [])
-        scored = df.withColumn("__score", self.score(F.col(text_col), components))
+        if (text_col, components) not in self._columns:
+            self._columns[text_col, components] = self.score(F.col(text_col), components)
+        scored = df.withColumn("__score", self._columns[text_col, components])
         return scored.withColumns({n: F.col("__score")[n] for n in names}).drop("__score")
