@@ -23,7 +23,7 @@ from ..operators.hashtag_stats import rank_top, tag_uses
 from ..operators.store import AlertStore, PostStore, Quarantine
 from ..session import run_dir, table_path, use_utc
 from ..sources.tables import read_table
-from ..sources.topic import write_segments
+from ..sources.topic import file_stream, write_segments
 from ..streaming import pipeline
 from ..streaming.sinks import LEDGER_KEYS, BatchAlertSink, LabelStoreSink, QuarantineSink, ResultTable
 from . import inputs
@@ -59,26 +59,33 @@ def topic_path(data_dir: str) -> str:
     return table_path(data_dir, "post_messages")
 
 
-#: Messages of a topic partition that a micro-batch of a segmented topic takes.
-SEGMENT = 100_000
+#: Offsets of each topic partition that a micro-batch of a segmented topic takes at most.
+#: A micro-batch costs seconds of planning and commits, however few messages it has.
+SEGMENT = 500_000
+#: Offsets that a file of a segmented topic has at most, so that a large micro-batch
+#: is read by several tasks.
+FILE_OFFSETS = 20_000
 #: The fewest micro-batches in which a segmented topic is read.
 MICRO_BATCHES = 4
-#: The same for alerts on single micro-batches.
-ALERT_BATCHES = 24
+#: The same two for alerts on single micro-batches.
+ALERT_SEGMENT, ALERT_BATCHES = 100_000, 24
 
 
 def segmented_topic(spark: SparkSession, data_dir: str, micro_batches: int = MICRO_BATCHES, segment: int = SEGMENT) -> DataFrame:
     """The topic as a stream of bounded micro-batches.
 
     The topic table may be one large file, which a file stream can only take whole.
-    It is laid out as log segments first, each of at most ``segment`` offsets and
-    small enough that at least ``micro_batches`` are needed.
+    It is laid out as log segments first.  A micro-batch takes at most ``segment``
+    offsets of each partition, and so few that at least ``micro_batches`` are needed.
     """
     messages = read_table(spark, data_dir, "post_messages")
     last = messages.agg(F.max("offset")).first()[0] or 0
     path = run_dir(spark, "topic-segments")
-    write_segments(messages, path, max(min(segment, (last + 1) // micro_batches), 1))
-    return topic(spark, path, max_files_per_trigger=1)
+    offsets = max(min(segment, (last + 1) // micro_batches), 1)
+    files = -(-offsets // FILE_OFFSETS)
+    write_segments(messages, path, offsets // files)
+    use_utc(spark)
+    return file_stream(spark, path, max_files_per_trigger=files, spread=False)
 
 
 # --- post store ------------------------------------------------------------
@@ -175,7 +182,7 @@ def stream_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     Opinion turns for minutes at a time, so the micro-batches are kept short.
     """
     folders = new_folders(spark, "stream-batch-alerts")
-    messages = segmented_topic(spark, data_dir, micro_batches=ALERT_BATCHES)
+    messages = segmented_topic(spark, data_dir, micro_batches=ALERT_BATCHES, segment=ALERT_SEGMENT)
     return run_batch_alerts(spark, messages, inputs.scorer(spark, data_dir), folders).read()
 
 

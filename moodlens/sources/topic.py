@@ -9,6 +9,8 @@ steps do not care which is used.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,7 +68,7 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
         files = 1
     elif fs.exists(jvm_path):
         files = sum(1 for st in fs.listStatus(jvm_path) if st.isFile() and st.getPath().getName().endswith(".parquet"))
-    stream = reader.parquet(path)
+    stream = reader.parquet(path).select(*MESSAGE_SCHEMA.names)
     cores = spark.sparkContext.defaultParallelism
     if spread and files < cores:
         stream = stream.repartition(cores, "partition", "offset")
@@ -76,15 +78,24 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 def write_segments(messages: DataFrame, path: str, size: int) -> None:
     """Writes a topic's messages as log segments that a stream can take one by one.
 
-    A file holds up to ``size`` neighbouring offsets of a topic partition, and later
-    offsets are written later.  ``file_stream`` takes the oldest files first, so with
-    ``max_files_per_trigger`` a micro-batch has a bounded size and every partition is
-    read in offset order, however the files are dealt to micro-batches.
+    A file holds up to ``size`` neighbouring offsets of every topic partition.  All
+    files are written in one pass, then dated in offset order.  ``file_stream`` takes
+    the oldest files first, so with ``max_files_per_trigger`` a micro-batch has a
+    bounded size and every partition is read in offset order, however the files are
+    dealt to micro-batches.  ``path`` must be on a file system that keeps the dates
+    it is given, as HDFS and local folders do.
     """
-    last = messages.agg(F.max("offset")).first()[0]
-    for first in range(0, -1 if last is None else last + 1, size):
-        segment = messages.where(F.col("offset").between(first, first + size - 1))
-        segment.repartition("partition").sortWithinPartitions("partition", "offset").write.mode("append").parquet(path)
+    segment = F.floor(F.col("offset") / F.lit(size)).cast("long")
+    numbered = messages.withColumn("segment", segment).repartition("segment")
+    numbered.sortWithinPartitions("segment", "partition", "offset").write.partitionBy("segment").parquet(path)
+    spark = messages.sparkSession
+    files = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/segment=*/*.parquet")
+    fs = files.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [status.getPath() for status in fs.globStatus(files)]
+    found.sort(key=lambda file: int(file.getParent().getName().partition("=")[2]))
+    newest = int(time.time()) * 1000
+    for age, file in enumerate(reversed(found)):
+        fs.setTimes(file, newest - 1000 * age, -1)
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:

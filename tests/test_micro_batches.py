@@ -72,6 +72,25 @@ def made_up_topic(spark, posts, path, size):
     return file_stream(spark, path, max_files_per_trigger=1)
 
 
+def test_segments_are_read_in_offset_order(spark):
+    # Made-up messages, in no order and with a gap as after old ones were removed.
+    offsets = [*range(1_000_000, 1_000_040), *range(5, 25), *range(70, 81)]
+    sent = [(None, b"{}", "t", p, o, dt.datetime(2024, 3, 1, 12), 0) for o in offsets for p in (1, 0)]
+    root = run_dir(spark, "order-test")
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("order-test", "order-test")
+    write_segments(spark.createDataFrame(sent, MESSAGE_SCHEMA), f"{root}/topic", size=10)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs.getJobIdsForGroup("order-test")) <= 3  # not one for each segment
+    seen = []
+    writer = file_stream(spark, f"{root}/topic", max_files_per_trigger=1).writeStream.foreachBatch(
+        lambda batch, _: seen.append(sorted((r.partition, r.offset) for r in batch.collect()))
+    )
+    pipeline.run_available(writer, f"{root}/checkpoint")
+    slices = [range(i * 10, i * 10 + 10) for i in sorted({o // 10 for o in offsets})]
+    assert seen == [[(p, o) for p in (0, 1) for o in part if o in offsets] for part in slices]
+
+
 def test_alerts_of_single_micro_batches(spark, tiny):
     time = dt.datetime(2024, 3, 1, 10)
     texts = ["good"] * 4 + ["bad", "bad", "bad", "good"] + ["bad", "bad", "good", "good"] + ["the"] * 4
