@@ -50,12 +50,17 @@ def labelled_stream(messages: DataFrame, scorer) -> DataFrame:
     return labelled(classify(messages), scorer)
 
 
+#: Tasks for each core from which a micro-batch is left as it arrives.
+EVEN_ENOUGH = 4
+
+
 def spread_batch(batch: DataFrame) -> DataFrame:
     """Hash-partition a micro-batch on its message key over all cores when it
-    arrives in fewer partitions (a micro-batch is a bounded batch DataFrame).
+    arrives in few partitions (a micro-batch is a bounded batch DataFrame).
+    With slightly more partitions than cores, most cores would wait for a last few tasks.
     Hashing needs no sort to stay deterministic when a task is retried."""
     cores = batch.sparkSession.sparkContext.defaultParallelism
-    if batch.rdd.getNumPartitions() < cores:
+    if batch.rdd.getNumPartitions() < EVEN_ENOUGH * cores:
         return batch.repartition(cores, "partition", "offset")
     return batch
 

@@ -91,6 +91,14 @@ def test_segments_are_read_in_offset_order(spark):
     assert seen == [[(p, o) for p in (0, 1) for o in part if o in offsets] for part in slices]
 
 
+def test_micro_batches_fill_all_cores_evenly(spark):
+    cores = spark.sparkContext.defaultParallelism
+    sent = spark.range(0, 100, 1, cores + 1).selectExpr("0 partition", "id offset")
+    assert pipeline.spread_batch(sent).rdd.getNumPartitions() == cores
+    many = spark.range(0, 100, 1, 4 * cores).selectExpr("0 partition", "id offset")
+    assert pipeline.spread_batch(many).rdd.getNumPartitions() == 4 * cores
+
+
 def test_alerts_of_single_micro_batches(spark, tiny):
     time = dt.datetime(2024, 3, 1, 10)
     texts = ["good"] * 4 + ["bad", "bad", "bad", "good"] + ["bad", "bad", "good", "good"] + ["the"] * 4
