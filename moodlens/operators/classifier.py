@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import LABELS
+from ..session import run_dir
 
 # Hashed feature space: large enough that collisions barely matter for short
 # posts, small enough that the model's coefficient matrix stays a few MB.
@@ -49,8 +50,15 @@ def text_pipeline(buckets: int = FEATURE_BUCKETS, reg: float = 0.01, iterations:
 
 
 def fit(posts: DataFrame) -> PipelineModel:
-    """Fits the classifier on ``training_rows(posts)``."""
-    return text_pipeline().fit(training_rows(posts))
+    """Fits the classifier on ``training_rows(posts)``.
+
+    Three stages go over all the rows.  They are written to the shared folder first,
+    so that the query behind ``posts`` runs once.
+    """
+    spark = posts.sparkSession
+    rows, path = training_rows(posts), run_dir(spark, "training-rows")
+    rows.write.parquet(path)
+    return text_pipeline().fit(spark.read.schema(rows.schema).parquet(path))
 
 
 def save_model(model: PipelineModel, path: str) -> str:

@@ -31,6 +31,20 @@ def test_saved_model_gives_the_same_labels(spark, trained, scratch):
     assert rows(classifier.predict(model, held_out)) == rows(classifier.predict(again, held_out))
 
 
+def test_training_posts_are_read_once(spark):
+    # Invented posts, counted as they are read.
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    posts = spark.createDataFrame([(f"{w} {i % 3}", w) for i in range(20) for w in ("positive", "negative")], "text string, true_sentiment string")
+    classifier.fit(posts.mapInArrow(count, posts.schema))
+    assert read.value == 40
+
+
 def test_learned_labels_job(spark, tiny):
     out = message_jobs.learned_labels(spark, tiny)
     store = message_jobs.stream_store(spark, tiny)
