@@ -9,6 +9,9 @@ the micro-batch, and the query stops without committing it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,8 +26,10 @@ from ..operators.store import (
     child_values,
     message_order,
     path_exists,
+    remove_folder,
 )
 from ..schemas import POST_COLUMNS
+from ..session import run_dir
 from .pipeline import classify, labelled, processed, rejects, spread_batch
 
 STREAM_WRITER = "stream"
@@ -103,6 +108,22 @@ def echo(posts: DataFrame) -> None:
 LEDGER_KEYS = ["batch_id", "partition"]
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` read back from a folder of their own, which is removed at the end.
+
+    Every query on cached rows is planned with all the expressions behind them, here the
+    lexicon and the scoring rules, which costs each micro-batch time.  Rows read from
+    files have a short plan, and they outlive the executor that computed them.
+    """
+    path = run_dir(rows.sparkSession, "micro-batch")
+    try:
+        rows.write.parquet(path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(path)
+    finally:
+        remove_folder(rows.sparkSession, path)
+
+
 class LabelStoreSink:
     """Labels a micro-batch once and hands it to several sinks.
 
@@ -134,8 +155,7 @@ class LabelStoreSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         writer = stream_writer(batch)
-        messages = processed(classify(spread_batch(batch)), self.scorer).persist()
-        try:
+        with computed_once(processed(classify(spread_batch(batch)), self.scorer)) as messages:
             posts = messages.where(F.col("reason").isNull())
             if self.quarantine is not None:
                 self.quarantine.append(rejects(messages), writer, batch_id, replace=True)
@@ -149,8 +169,6 @@ class LabelStoreSink:
                 self.ledger.write(read.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
             if self.console:
                 echo(posts)
-        finally:
-            messages.unpersist()
 
 
 class QuarantineSink:

@@ -6,13 +6,14 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from moodlens.operators.store import AlertStore
+from moodlens.operators.store import AlertStore, path_exists
 from moodlens.plans import inputs, message_jobs, stream_jobs
 from moodlens.plans.stream_jobs import StreamFolders
 from moodlens.schemas import MESSAGE_SCHEMA
 from moodlens.session import run_dir
 from moodlens.sources.topic import file_stream, write_segments
 from moodlens.streaming import pipeline
+from moodlens.streaming.sinks import computed_once
 
 from helpers import rows
 
@@ -99,6 +100,18 @@ def test_micro_batches_fill_all_cores_evenly(spark):
     assert pipeline.spread_batch(many).rdd.getNumPartitions() == 4 * cores
 
 
+def test_scored_micro_batch_has_a_short_plan(spark, tiny):
+    scored = pipeline.processed(pipeline.classify(inputs.read_table(spark, tiny, "post_messages")), inputs.scorer(spark, tiny))
+    with computed_once(scored) as messages:
+        assert messages.schema.names == scored.schema.names
+        assert rows(messages, ["partition", "offset", "sentiment"]) == rows(scored, ["partition", "offset", "sentiment"])
+        plan = messages._jdf.queryExecution().analyzed().toString()
+        assert "transform" not in plan and len(plan) < 2_000
+        folder = messages.inputFiles()[0].removeprefix("file://").rpartition("/")[0]
+        assert path_exists(spark, folder)
+    assert not path_exists(spark, folder)
+
+
 def test_alerts_of_single_micro_batches(spark, tiny):
     time = dt.datetime(2024, 3, 1, 10)
     texts = ["good"] * 4 + ["bad", "bad", "bad", "good"] + ["bad", "bad", "good", "good"] + ["the"] * 4
